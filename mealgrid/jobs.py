@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mealgrid.operators import analytics, views
+from mealgrid.operators import analytics, keys, lookup, profiles, views
 from mealgrid.sources.tables import read_table
 
 
@@ -88,3 +88,89 @@ def run_healthiest_foods(spark: SparkSession, root: str) -> DataFrame:
 
 def run_late_logging_report(spark: SparkSession, root: str) -> DataFrame:
     return analytics.late_logging_report(_t(spark, root, "consumption"))
+
+
+# Profiles ------------------------------------------------------------------
+
+def run_normalize_body_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.normalize_body_metrics(_t(spark, root, "users"))
+
+
+def run_calorie_targets(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.calorie_targets(_t(spark, root, "users"))
+
+
+def run_flag_implausible_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.flag_implausible_profiles(_t(spark, root, "users"))
+
+
+def run_profile_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.profile_completeness(_t(spark, root, "users"))
+
+
+def run_preview_targets(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.preview_targets(_t(spark, root, "profile_requests"))
+
+
+def run_target_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.target_drift_report(_t(spark, root, "users"))
+
+
+def run_profile_as_of(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.profile_as_of(_t(spark, root, "user_profile_changes"))
+
+
+def run_audit_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.audit_activity_summary(_t(spark, root, "user_profile_changes"))
+
+
+# Lookups, search and access ------------------------------------------------
+
+def run_food_search(spark: SparkSession, root: str) -> DataFrame:
+    return lookup.food_search(_t(spark, root, "food_items"))
+
+
+def run_food_search_substring(spark: SparkSession, root: str) -> DataFrame:
+    return lookup.food_search_substring(_t(spark, root, "food_items"))
+
+
+def run_food_lookup(spark: SparkSession, root: str) -> DataFrame:
+    return lookup.food_lookup(_t(spark, root, "food_items"), _t(spark, root, "food_requests"))
+
+
+def run_food_nutrition(spark: SparkSession, root: str) -> DataFrame:
+    return lookup.food_nutrition(_t(spark, root, "food_items"))
+
+
+def run_top_foods_by_density(spark: SparkSession, root: str) -> DataFrame:
+    return lookup.top_foods_by_density(_t(spark, root, "food_items"))
+
+
+def run_user_lookup(spark: SparkSession, root: str) -> DataFrame:
+    return lookup.user_lookup(_t(spark, root, "users"), _t(spark, root, "profile_requests"))
+
+
+def run_list_users(spark: SparkSession, root: str) -> DataFrame:
+    return lookup.list_users(_t(spark, root, "users"))
+
+
+def run_user_detail(spark: SparkSession, root: str) -> DataFrame:
+    return lookup.user_detail(_t(spark, root, "users"), _t(spark, root, "consumption"))
+
+
+def run_consumption_history(spark: SparkSession, root: str) -> DataFrame:
+    return lookup.consumption_history(_t(spark, root, "consumption"), _t(spark, root, "food_items"))
+
+
+def run_scope_entries(spark: SparkSession, root: str) -> DataFrame:
+    return lookup.scope_entries(_t(spark, root, "entry_requests"))
+
+
+def run_entry_lookup(spark: SparkSession, root: str) -> DataFrame:
+    return lookup.entry_lookup(_t(spark, root, "entry_requests"), _t(spark, root, "consumption"),
+                               _t(spark, root, "food_items"))
+
+
+def run_assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
+    return keys.assign_surrogate_keys(_t(spark, root, "entry_requests"),
+                                      _t(spark, root, "consumption"))

@@ -6,36 +6,18 @@ import pytest
 
 from conftest import duck_connection, duck_rows, rows_of
 from mealgrid import jobs
-from mealgrid.sqlref import reference_sql
+from mealgrid.sqlref import available, reference_sql
 
 TABLES = ["users", "food_items", "consumption", "user_profile_changes", "entry_requests",
           "food_requests", "profile_requests", "food_file_rows", "food_file_rows_alt"]
 
-REPORTS = {
-    "daily_summary": jobs.run_daily_summary,
-    "calorie_progress": jobs.run_calorie_progress,
-    "food_popularity": jobs.run_food_popularity,
-    "user_progress": jobs.run_user_progress,
-    "daily_health_score": jobs.run_daily_health_score,
-    "health_score_trend": jobs.run_health_score_trend,
-    "overall_health_score": jobs.run_overall_health_score,
-    "food_distribution": jobs.run_food_distribution,
-    "meal_distribution": jobs.run_meal_distribution,
-    "meal_share": jobs.run_meal_share,
-    "weekly_trends": jobs.run_weekly_trends,
-    "day_totals": jobs.run_day_totals,
-    "popular_foods_by_user": jobs.run_popular_foods_by_user,
-    "popular_foods_global": jobs.run_popular_foods_global,
-    "healthiest_foods": jobs.run_healthiest_foods,
-    "late_logging_report": jobs.run_late_logging_report,
-}
 
 
 @pytest.mark.parametrize("folder_fixture", ["odd", "sf01"])
-@pytest.mark.parametrize("name", sorted(REPORTS))
+@pytest.mark.parametrize("name", available())
 def test_report_matches_sql(spark, request, folder_fixture, name):
     folder = request.getfixturevalue(folder_fixture)
-    result = REPORTS[name](spark, folder)
+    result = getattr(jobs, f"run_{name}")(spark, folder)
     con = duck_connection(folder, TABLES)
     expected = duck_rows(con, reference_sql(name))
     actual = rows_of(result)
