@@ -9,10 +9,18 @@ shared folder (``spark.checkpoint.dir``) and return the written result.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from mealgrid.operators import analytics, keys, lookup, profiles, views
-from mealgrid.sources.tables import read_table
+from mealgrid.operators import analytics, keys, lookup, profiles, quality, views
+from mealgrid.operators.entries import distinct_entries
+from mealgrid.session import new_run_folder
+from mealgrid.sources import sinks
+from mealgrid.sources.tables import read_catalog, read_table, table_path
+
+# Load time stamped on rows that a job creates without their own time.
+DEFAULT_NOW = dt.datetime(2024, 7, 1)
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -174,3 +182,82 @@ def run_entry_lookup(spark: SparkSession, root: str) -> DataFrame:
 def run_assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     return keys.assign_surrogate_keys(_t(spark, root, "entry_requests"),
                                       _t(spark, root, "consumption"))
+
+
+# Data quality -------------------------------------------------------------
+
+QUALITY_TABLES = ["users", "food_items", "consumption", "user_profile_changes"]
+
+
+def _tables(spark: SparkSession, root: str, names: list[str]) -> dict[str, DataFrame]:
+    return {n: _t(spark, root, n) for n in names}
+
+
+def run_check_violations(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root, QUALITY_TABLES)
+    return quality.check_violations(t["consumption"], t["users"], t["food_items"],
+                                    t["user_profile_changes"])
+
+
+def run_unique_violations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.unique_violations(_tables(spark, root, QUALITY_TABLES))
+
+
+def run_foreign_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    return quality.foreign_key_violations(_tables(spark, root, QUALITY_TABLES))
+
+
+def run_data_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    report = quality.data_quality_report(_tables(spark, root, QUALITY_TABLES))
+    return sinks.write_parquet(report, new_run_folder(spark, "data_quality_report") + "/report")
+
+
+def run_quarantine_bad_entries(spark: SparkSession, root: str) -> DataFrame:
+    flagged = quality.quarantine_bad_entries(_t(spark, root, "consumption"),
+                                             _t(spark, root, "users"), _t(spark, root, "food_items"))
+    folder = new_run_folder(spark, "quarantine_bad_entries")
+    written = sinks.write_parquet(flagged, folder + "/flagged")
+    sinks.write_parquet(written.where("valid").drop("valid", "rules"), folder + "/clean")
+    sinks.write_parquet(written.where("NOT valid").drop("valid"), folder + "/quarantined")
+    return written.select("entry_id", "valid", "rules")
+
+
+def run_near_duplicate_food_names(spark: SparkSession, root: str) -> DataFrame:
+    return quality.near_duplicate_food_names(_t(spark, root, "food_items"))
+
+
+def run_entry_snapshot_drift(spark: SparkSession, root: str) -> DataFrame:
+    return quality.entry_snapshot_drift(_t(spark, root, "consumption"), _t(spark, root, "food_items"))
+
+
+def run_table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.table_row_counts(_t(spark, root, "users"), _t(spark, root, "food_items"),
+                                    _t(spark, root, "consumption"))
+
+
+def run_consumption_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Write the log with one row per entry_id and report how many repeats went."""
+    stored = _t(spark, root, "consumption")
+    folder = new_run_folder(spark, "consumption_dedup")
+    deduped = sinks.write_parquet(distinct_entries(stored), folder + "/consumption")
+    stored_rows, kept_rows = stored.count(), deduped.count()
+    sinks.write_report(spark, folder + "/report", stored_rows=stored_rows, kept_rows=kept_rows,
+                       repeats_removed=stored_rows - kept_rows)
+    return deduped
+
+
+# Sources and sinks --------------------------------------------------------
+
+def run_typed_table_load(spark: SparkSession, root: str) -> DataFrame:
+    folder = new_run_folder(spark, "typed_table_load")
+    return sinks.typed_table_load(_t(spark, root, "consumption"), "consumption",
+                                  folder + "/consumption", DEFAULT_NOW)
+
+
+def run_evolve_food_ownership(spark: SparkSession, root: str) -> DataFrame:
+    return read_catalog(spark, table_path(root, "food_items"))
+
+
+def run_export_json_records(spark: SparkSession, root: str) -> DataFrame:
+    daily = views.daily_summary(_t(spark, root, "consumption"), _t(spark, root, "users"))
+    return sinks.export_json_records(daily, new_run_folder(spark, "export_json_records") + "/json")
