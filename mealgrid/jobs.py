@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mealgrid.operators import analytics, keys, lookup, profiles, quality, views
 from mealgrid.operators.entries import distinct_entries
+from mealgrid.plans import catalog_load
 from mealgrid.session import new_run_folder
-from mealgrid.sources import sinks
+from mealgrid.sources import food_files, sinks
 from mealgrid.sources.tables import read_catalog, read_table, table_path
 
 # Load time stamped on rows that a job creates without their own time.
@@ -261,3 +262,84 @@ def run_evolve_food_ownership(spark: SparkSession, root: str) -> DataFrame:
 def run_export_json_records(spark: SparkSession, root: str) -> DataFrame:
     daily = views.daily_summary(_t(spark, root, "consumption"), _t(spark, root, "users"))
     return sinks.export_json_records(daily, new_run_folder(spark, "export_json_records") + "/json")
+
+
+# Food-file loading ---------------------------------------------------------
+
+def _layouts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    return _t(spark, root, "food_file_rows"), _t(spark, root, "food_file_rows_alt")
+
+
+def run_food_file_scan(spark: SparkSession, root: str) -> DataFrame:
+    first, second = _layouts(spark, root)
+    scan = food_files.food_file_scan(("first", first), ("second", second))
+    food_files.warn_missing_files(scan)
+    return scan
+
+
+def run_resolve_header_aliases(spark: SparkSession, root: str) -> DataFrame:
+    return food_files.aliased_rows(*_layouts(spark, root))
+
+
+def run_union_food_files(spark: SparkSession, root: str) -> DataFrame:
+    return food_files.union_food_files(*_layouts(spark, root))
+
+
+def run_clean_food_names(spark: SparkSession, root: str) -> DataFrame:
+    aliased = food_files.aliased_rows(*_layouts(spark, root))
+    return catalog_load.clean_food_names(aliased).select("source_file", "line_no", "food_name")
+
+
+def run_coerce_nutrients(spark: SparkSession, root: str) -> DataFrame:
+    return catalog_load.coerce_nutrients(food_files.aliased_rows(*_layouts(spark, root)))
+
+
+def run_dedup_keep_first(spark: SparkSession, root: str) -> DataFrame:
+    aliased = food_files.aliased_rows(*_layouts(spark, root))
+    cleaned = catalog_load.clean_food_names(aliased).select("source_file", "line_no", "food_name")
+    return catalog_load.dedup_keep_first(cleaned).select("food_name", "source_file", "line_no")
+
+
+def run_catalog_etl(spark: SparkSession, root: str) -> DataFrame:
+    first, second = _layouts(spark, root)
+    folder = new_run_folder(spark, "catalog_etl")
+    clean = sinks.write_parquet(catalog_load.catalog_etl(first, second, DEFAULT_NOW),
+                                folder + "/clean")
+    sinks.write_report(spark, folder + "/report", raw_rows=first.count() + second.count(),
+                       clean_rows=clean.count())
+    return clean
+
+
+def _catalog_run(spark: SparkSession, root: str, job: str, reload: bool) -> DataFrame:
+    first, second = _layouts(spark, root)
+    folder = new_run_folder(spark, job)
+    if not reload:
+        food_files.warn_missing_files(
+            food_files.food_file_scan(("first", first), ("second", second)))
+    etl = sinks.write_parquet(catalog_load.catalog_etl_rows(first, second, DEFAULT_NOW),
+                              folder + "/etl")
+    catalog = _t(spark, root, "food_items")
+    if reload:
+        rows, check = catalog_load.catalog_reload(etl, _t(spark, root, "consumption"), catalog)
+    else:
+        rows, check = catalog_load.catalog_bulk_append(etl, catalog)
+    sinks.write_report(spark, folder + "/report", raw_rows=first.count() + second.count(),
+                       clean_rows=check.rows, refused=check.refused, reason=check.reason)
+    if check.refused:
+        return rows
+    target = folder + "/food_items"
+    if reload:
+        return sinks.write_parquet(rows, target)
+    return catalog_load.append_to_catalog(rows, target, DEFAULT_NOW)
+
+
+def run_catalog_bulk_append(spark: SparkSession, root: str) -> DataFrame:
+    return _catalog_run(spark, root, "catalog_bulk_append", reload=False)
+
+
+def run_catalog_reload(spark: SparkSession, root: str) -> DataFrame:
+    return _catalog_run(spark, root, "catalog_reload", reload=True)
+
+
+def run_food_catalog_load(spark: SparkSession, root: str) -> DataFrame:
+    return _catalog_run(spark, root, "food_catalog_load", reload=False)
