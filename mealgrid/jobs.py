@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mealgrid.operators import analytics, keys, lookup, profiles, quality, views
 from mealgrid.operators.entries import distinct_entries
-from mealgrid.plans import catalog_load
+from mealgrid import schemas
+from mealgrid.plans import catalog_load, entry_changes
 from mealgrid.session import new_run_folder
 from mealgrid.sources import food_files, sinks
 from mealgrid.sources.tables import read_catalog, read_table, table_path
@@ -343,3 +344,65 @@ def run_catalog_reload(spark: SparkSession, root: str) -> DataFrame:
 
 def run_food_catalog_load(spark: SparkSession, root: str) -> DataFrame:
     return _catalog_run(spark, root, "food_catalog_load", reload=False)
+
+
+# Entry requests ------------------------------------------------------------
+
+def run_scale_portions(spark: SparkSession, root: str) -> DataFrame:
+    return entry_changes.scale_portions(_t(spark, root, "entry_requests"),
+                                        _t(spark, root, "food_items"))
+
+
+def run_score_entries(spark: SparkSession, root: str) -> DataFrame:
+    return entry_changes.score_entries(_t(spark, root, "entry_requests"),
+                                       _t(spark, root, "food_items"))
+
+
+def run_log_consumption(spark: SparkSession, root: str) -> DataFrame:
+    """Apply create requests; append accepted entries, write rejections."""
+    folder = new_run_folder(spark, "log_consumption")
+    result = sinks.write_parquet(
+        entry_changes.log_consumption(_t(spark, root, "entry_requests"),
+                                      _t(spark, root, "food_items"), _t(spark, root, "users"),
+                                      _t(spark, root, "consumption")),
+        folder + "/results")
+    accepted = result.where("status = 'accepted'").select(*schemas.columns_of("consumption"))
+    sinks.write_parquet(accepted, folder + "/consumption_appended")
+    sinks.write_parquet(result.where("status = 'rejected'").select("request_seq", "reason"),
+                        folder + "/rejected")
+    return result
+
+
+def run_patch_consumption(spark: SparkSession, root: str) -> DataFrame:
+    return entry_changes.patch_consumption(_t(spark, root, "entry_requests"),
+                                           _t(spark, root, "consumption"),
+                                           _t(spark, root, "food_items"))
+
+
+def run_delete_consumption(spark: SparkSession, root: str) -> DataFrame:
+    """Apply delete requests and write the log without the deleted entries."""
+    consumption = _t(spark, root, "consumption")
+    folder = new_run_folder(spark, "delete_consumption")
+    result = sinks.write_parquet(
+        entry_changes.delete_consumption(_t(spark, root, "entry_requests"), consumption),
+        folder + "/results")
+    sinks.write_parquet(entry_changes.apply_deletes(consumption, result), folder + "/consumption")
+    return result
+
+
+def run_entry_request_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Whole change job on the log: write the new log and every rejection.
+
+    The run folder is fresh, so the input is never overwritten; the results are
+    written before the log, and the log is rebuilt from them, so a rerun after a
+    stop writes the same table.
+    """
+    folder = new_run_folder(spark, "entry_request_batch")
+    new_log, results = entry_changes.entry_request_batch(
+        _t(spark, root, "entry_requests"), _t(spark, root, "consumption"),
+        _t(spark, root, "food_items"), _t(spark, root, "users"))
+    sinks.write_parquet(results, folder + "/results")
+    written = sinks.write_parquet(new_log, folder + "/consumption")
+    sinks.write_parquet(spark.read.parquet(folder + "/results").where("status = 'rejected'"),
+                        folder + "/rejected")
+    return written
