@@ -12,11 +12,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mealgrid.operators import analytics, keys, lookup, profiles, quality, views
 from mealgrid.operators.entries import distinct_entries
 from mealgrid import schemas
-from mealgrid.plans import catalog_load, entry_changes
+from mealgrid.plans import catalog_load, entry_changes, food_changes, profile_changes
 from mealgrid.session import new_run_folder
 from mealgrid.sources import food_files, sinks
 from mealgrid.sources.tables import read_catalog, read_table, table_path
@@ -406,3 +407,157 @@ def run_entry_request_batch(spark: SparkSession, root: str) -> DataFrame:
     sinks.write_parquet(spark.read.parquet(folder + "/results").where("status = 'rejected'"),
                         folder + "/rejected")
     return written
+
+
+# Catalog requests ----------------------------------------------------------
+
+def run_food_edit_permissions(spark: SparkSession, root: str) -> DataFrame:
+    return food_changes.food_edit_permissions(_t(spark, root, "food_requests"),
+                                              _t(spark, root, "food_items"))
+
+
+def run_insert_foods(spark: SparkSession, root: str) -> DataFrame:
+    """Apply new-food requests; append accepted foods and write rejections."""
+    folder = new_run_folder(spark, "insert_foods")
+    result = sinks.write_parquet(
+        food_changes.insert_foods(_t(spark, root, "food_requests"), _t(spark, root, "food_items")),
+        folder + "/results")
+    sinks.write_parquet(result.where("status = 'accepted'")
+                        .select(*schemas.columns_of("food_items")), folder + "/food_items_appended")
+    sinks.write_parquet(result.where("status = 'rejected'").select("request_seq", "reason"),
+                        folder + "/rejected")
+    return result
+
+
+def run_patch_foods(spark: SparkSession, root: str) -> DataFrame:
+    """Apply food edits and write the new catalog."""
+    foods = _t(spark, root, "food_items")
+    folder = new_run_folder(spark, "patch_foods")
+    result = sinks.write_parquet(food_changes.patch_foods(_t(spark, root, "food_requests"), foods),
+                                 folder + "/results")
+    accepted = result.where("status = 'accepted'").select(
+        "food_id", *[F.col(c).alias(f"u_{c}") for c in food_changes.FOOD_VALUES])
+    patched = foods.join(accepted, "food_id", "left").select(*[
+        (F.coalesce(F.col(f"u_food_name"), F.col(c)) if c == "food_name" else
+         F.when(F.col("u_food_name").isNotNull(), F.col(f"u_{c}")).otherwise(F.col(c))
+         if c in food_changes.FOOD_VALUES else F.col(c)).alias(c)
+        for c in schemas.columns_of("food_items")])
+    sinks.write_parquet(patched, folder + "/food_items")
+    return result
+
+
+def run_delete_foods(spark: SparkSession, root: str) -> DataFrame:
+    """Apply food deletions and write the catalog without the deleted foods."""
+    foods = _t(spark, root, "food_items")
+    folder = new_run_folder(spark, "delete_foods")
+    result = sinks.write_parquet(
+        food_changes.delete_foods(_t(spark, root, "food_requests"), foods,
+                                  _t(spark, root, "consumption")), folder + "/results")
+    sinks.write_parquet(food_changes.remove_deleted(foods, result), folder + "/food_items")
+    return result
+
+
+def run_food_request_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Whole catalog change job: write the new catalog and every rejection."""
+    folder = new_run_folder(spark, "food_request_batch")
+    catalog, results = food_changes.food_request_batch(
+        _t(spark, root, "food_requests"), _t(spark, root, "food_items"),
+        _t(spark, root, "consumption"))
+    sinks.write_parquet(results, folder + "/results")
+    sinks.write_parquet(spark.read.parquet(folder + "/results").where("status = 'rejected'"),
+                        folder + "/rejected")
+    return sinks.write_parquet(catalog, folder + "/food_items")
+
+
+# Profile requests ----------------------------------------------------------
+
+def run_register_users(spark: SparkSession, root: str) -> DataFrame:
+    return profile_changes.register_users(_t(spark, root, "profile_requests"),
+                                          _t(spark, root, "users"))
+
+
+def run_create_users(spark: SparkSession, root: str) -> DataFrame:
+    return profile_changes.create_users(_t(spark, root, "profile_requests"),
+                                        _t(spark, root, "users"))
+
+
+def _edit_job(spark: SparkSession, root: str, job: str, op: str) -> DataFrame:
+    requests, users = _t(spark, root, "profile_requests"), _t(spark, root, "users")
+    folder = new_run_folder(spark, job)
+    apply = {"update_own": profile_changes.update_own_profiles,
+             "complete": profile_changes.complete_profiles,
+             "admin_update": profile_changes.admin_update_users}[op]
+    result = sinks.write_parquet(apply(requests, users), folder + "/results")
+    updatable = [c for c in result.columns if c not in ("request_seq", "user_id", "status", "reason")]
+    accepted = result.where("status = 'accepted'").select(
+        "user_id", *[F.col(c).alias(f"u_{c}") for c in updatable], F.lit(True).alias("_upd"))
+    new_users = users.join(accepted, "user_id", "left").select(*[
+        (F.when(F.col("_upd"), F.col(f"u_{c}")).otherwise(F.col(c)) if c in updatable
+         else F.col(c)).alias(c) for c in schemas.columns_of("users")])
+    sinks.write_parquet(new_users, folder + "/users")
+    sinks.write_parquet(profile_changes.profile_change_audit(
+        requests.where(F.col("op") == op), users), folder + "/user_profile_changes_appended")
+    return result
+
+
+def run_update_own_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return _edit_job(spark, root, "update_own_profiles", "update_own")
+
+
+def run_complete_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return _edit_job(spark, root, "complete_profiles", "complete")
+
+
+def run_admin_update_users(spark: SparkSession, root: str) -> DataFrame:
+    return _edit_job(spark, root, "admin_update_users", "admin_update")
+
+
+def run_profile_change_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Audit rows of accepted profile edits, appended with new change ids."""
+    changes = _t(spark, root, "user_profile_changes")
+    audit = profile_changes.profile_change_audit(_t(spark, root, "profile_requests"),
+                                                 _t(spark, root, "users"))
+    folder = new_run_folder(spark, "profile_change_audit")
+    written = sinks.write_parquet(audit, folder + "/audit")
+    numbered = keys.global_positions(written, [F.col("request_seq").asc()], "change_id",
+                                     keys.high_water_mark(changes, "change_id"))
+    sinks.write_parquet(numbered.select(*schemas.columns_of("user_profile_changes")),
+                        folder + "/user_profile_changes_appended")
+    return written
+
+
+def run_delete_users(spark: SparkSession, root: str) -> DataFrame:
+    """Apply admin deletions and cascade them to entries, audit rows, owners and editors."""
+    t = _tables(spark, root, ["profile_requests", "users", "consumption", "food_items",
+                              "user_profile_changes"])
+    folder = new_run_folder(spark, "delete_users")
+    result = sinks.write_parquet(profile_changes.delete_users(
+        t["profile_requests"], t["users"], t["consumption"], t["food_items"],
+        t["user_profile_changes"]), folder + "/results")
+    gone = result.where("status = 'accepted'").select("user_id")
+    new_log, foods, changes = profile_changes.cascade_user_deletes(
+        gone, t["consumption"], t["food_items"], t["user_profile_changes"])
+    sinks.write_parquet(t["users"].join(gone, "user_id", "left_anti"), folder + "/users")
+    sinks.write_parquet(new_log, folder + "/consumption")
+    sinks.write_parquet(foods, folder + "/food_items")
+    sinks.write_parquet(changes, folder + "/user_profile_changes")
+    return result
+
+
+def run_profile_request_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Whole profile change job: new users, audit rows, cascades and rejections."""
+    t = _tables(spark, root, ["profile_requests", "users", "consumption", "food_items",
+                              "user_profile_changes"])
+    folder = new_run_folder(spark, "profile_request_batch")
+    new_users, results, audit = profile_changes.profile_request_batch(t["profile_requests"],
+                                                                      t["users"])
+    results = sinks.write_parquet(results, folder + "/results")
+    sinks.write_parquet(results.where("status = 'rejected'"), folder + "/rejected")
+    sinks.write_parquet(audit, folder + "/audit_appended")
+    gone = results.where("status = 'accepted' AND op = 'delete'").select("user_id")
+    new_log, foods, changes = profile_changes.cascade_user_deletes(
+        gone, t["consumption"], t["food_items"], t["user_profile_changes"])
+    sinks.write_parquet(new_log, folder + "/consumption")
+    sinks.write_parquet(foods, folder + "/food_items")
+    sinks.write_parquet(changes, folder + "/user_profile_changes")
+    return sinks.write_parquet(new_users, folder + "/users")
