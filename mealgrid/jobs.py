@@ -14,7 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealgrid.operators import analytics, keys, lookup, profiles, quality, views
+from mealgrid.operators import (
+    analytics, approx, imputation, keys, lookup, profiles, quality, views,
+)
 from mealgrid.operators.entries import distinct_entries
 from mealgrid import schemas
 from mealgrid.plans import catalog_load, entry_changes, food_changes, profile_changes
@@ -561,3 +563,22 @@ def run_profile_request_batch(spark: SparkSession, root: str) -> DataFrame:
     sinks.write_parquet(foods, folder + "/food_items")
     sinks.write_parquet(changes, folder + "/user_profile_changes")
     return sinks.write_parquet(new_users, folder + "/users")
+
+
+# Approximate reports and imputation -----------------------------------------
+
+def run_approx_food_reach(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_food_reach(_t(spark, root, "consumption"))
+
+
+def run_approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_daily_active_users(_t(spark, root, "consumption"))
+
+
+def run_approx_daily_calorie_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_daily_calorie_quantiles(_t(spark, root, "consumption"))
+
+
+def run_meal_type_imputation(spark: SparkSession, root: str) -> DataFrame:
+    return imputation.meal_type_imputation(_t(spark, root, "consumption"),
+                                           _t(spark, root, "food_items"))
