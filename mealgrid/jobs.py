@@ -19,9 +19,12 @@ from mealgrid.operators import (
 )
 from mealgrid.operators.entries import distinct_entries
 from mealgrid import schemas
-from mealgrid.plans import catalog_load, entry_changes, food_changes, profile_changes
+from mealgrid.plans import (
+    catalog_load, dashboard, entry_changes, food_changes, profile_changes, views_refresh,
+)
 from mealgrid.session import new_run_folder
 from mealgrid.sources import food_files, sinks
+from mealgrid.streaming import live
 from mealgrid.sources.tables import read_catalog, read_table, table_path
 
 # Load time stamped on rows that a job creates without their own time.
@@ -582,3 +585,36 @@ def run_approx_daily_calorie_quantiles(spark: SparkSession, root: str) -> DataFr
 def run_meal_type_imputation(spark: SparkSession, root: str) -> DataFrame:
     return imputation.meal_type_imputation(_t(spark, root, "consumption"),
                                            _t(spark, root, "food_items"))
+
+
+# Streaming -------------------------------------------------------------------
+
+def run_live_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    folder = new_run_folder(spark, "live_daily_summary")
+    return live.live_daily_summary(spark, live.stream_table(spark, root, "consumption"),
+                                   _t(spark, root, "users"), folder)
+
+
+def run_live_food_counts(spark: SparkSession, root: str) -> DataFrame:
+    folder = new_run_folder(spark, "live_food_counts")
+    return live.live_food_counts(spark, live.stream_table(spark, root, "consumption"), folder)
+
+
+def run_entry_request_stream(spark: SparkSession, root: str) -> DataFrame:
+    folder = new_run_folder(spark, "entry_request_stream")
+    return live.entry_request_stream(
+        spark, live.stream_table(spark, root, "entry_requests"), _t(spark, root, "food_items"),
+        _t(spark, root, "users"), _t(spark, root, "consumption"), folder)
+
+
+# Nightly refresh and dashboard -----------------------------------------------
+
+def run_views_refresh(spark: SparkSession, root: str) -> DataFrame:
+    folder = new_run_folder(spark, "views_refresh")
+    return views_refresh.views_refresh(spark, _t(spark, root, "users"), _t(spark, root, "food_items"),
+                                       _t(spark, root, "consumption"), folder)
+
+
+def run_user_dashboard_bundle(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.user_dashboard_bundle(_t(spark, root, "consumption"), _t(spark, root, "users"),
+                                           _t(spark, root, "food_items"))
