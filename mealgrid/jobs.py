@@ -20,7 +20,7 @@ from mealgrid.operators import (
 from mealgrid.operators.entries import distinct_entries
 from mealgrid import schemas
 from mealgrid.plans import (
-    catalog_load, dashboard, entry_changes, food_changes, profile_changes, views_refresh,
+    catalog_load, dashboard, entry_changes, food_changes, profile_changes, replay, views_refresh,
 )
 from mealgrid.session import new_run_folder
 from mealgrid.sources import food_files, sinks
@@ -618,3 +618,14 @@ def run_views_refresh(spark: SparkSession, root: str) -> DataFrame:
 def run_user_dashboard_bundle(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.user_dashboard_bundle(_t(spark, root, "consumption"), _t(spark, root, "users"),
                                            _t(spark, root, "food_items"))
+
+
+def run_sequential_request_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Replay entry requests in order; write the final log and return every outcome."""
+    folder = new_run_folder(spark, "sequential_request_replay")
+    results, final_log = replay.sequential_request_replay(
+        _t(spark, root, "entry_requests"), _t(spark, root, "consumption"),
+        _t(spark, root, "food_items"), _t(spark, root, "users"))
+    written = sinks.write_parquet(results, folder + "/results")
+    sinks.write_parquet(final_log, folder + "/consumption")
+    return written

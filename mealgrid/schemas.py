@@ -86,4 +86,15 @@ def struct_of(table: str) -> StructType:
 
 
 def columns_of(table: str) -> list[str]:
-    return [f.name for f in struct_of(table).fields]
+    """Column names of a stored table, read from its DDL (works without a session)."""
+    names, depth, start = [], 0, 0
+    ddl = TABLES[table]
+    for i, ch in enumerate(ddl + ","):
+        if ch in "(<":
+            depth += 1
+        elif ch in ")>":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].strip().split(" ")[0])
+            start = i + 1
+    return names
