@@ -397,21 +397,22 @@ def run_delete_consumption(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_entry_request_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Whole change job on the log: write the new log and every rejection.
+    """Whole change job on the log: write every outcome, then the new log from them.
 
-    The run folder is fresh, so the input is never overwritten; the results are
-    written before the log, and the log is rebuilt from them, so a rerun after a
-    stop writes the same table.
+    The run folder is fresh, so the input is never overwritten. Outcomes are
+    written once and the new log is built from the written outcomes, so a rerun
+    after a stop writes the same table.
     """
     folder = new_run_folder(spark, "entry_request_batch")
-    new_log, results = entry_changes.entry_request_batch(
-        _t(spark, root, "entry_requests"), _t(spark, root, "consumption"),
-        _t(spark, root, "food_items"), _t(spark, root, "users"))
-    sinks.write_parquet(results, folder + "/results")
-    written = sinks.write_parquet(new_log, folder + "/consumption")
-    sinks.write_parquet(spark.read.parquet(folder + "/results").where("status = 'rejected'"),
+    consumption = _t(spark, root, "consumption")
+    results = sinks.write_parquet(
+        entry_changes.entry_request_results(_t(spark, root, "entry_requests"), consumption,
+                                            _t(spark, root, "food_items"), _t(spark, root, "users")),
+        folder + "/results")
+    sinks.write_parquet(results.where("status = 'rejected'").select("request_seq", "op", "reason"),
                         folder + "/rejected")
-    return written
+    return sinks.write_parquet(entry_changes.apply_entry_results(consumption, results),
+                               folder + "/consumption")
 
 
 # Catalog requests ----------------------------------------------------------

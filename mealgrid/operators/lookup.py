@@ -149,7 +149,9 @@ def entry_lookup(entry_requests: DataFrame, consumption: DataFrame, food_items:
     reqs = (entry_requests.where(F.col("op").isin("update", "delete"))
             .dropDuplicates(["request_seq"])
             .select("request_seq", "entry_id", "actor_id", "actor_role"))
-    known = (distinct_entries(consumption).select("entry_id", "user_id", "date", "food_id")
+    ids = reqs.where(F.col("entry_id").isNotNull()).select("entry_id").distinct()
+    known = (distinct_entries(consumption.join(ids, "entry_id", "left_semi"))
+             .select("entry_id", "user_id", "date", "food_id")
              .join(food_items.select("food_id", "food_name"), "food_id", "inner")
              .select("entry_id", F.col("user_id").alias("owner"), F.col("date").alias("e_date"),
                      "food_name", F.lit(True).alias("found")))
