@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mealgrid.llm import packing, token_files
+from mealgrid.llm import decontamination, language, near_duplicates, packing, secrets, token_files
 from mealgrid.llm.tokenizing import tokenizer_path
 from mealgrid.sources.tables import table_path
 
@@ -24,3 +25,36 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens."""
     return packing.pack_documents(_table(spark, root, "documents"),
                                   tokenizer_path("word_bpe_49k.json"), end_id=0)
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Find the benchmark's items in all documents."""
+    return decontamination.find_benchmark_passages(
+        _table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Places of credentials in all documents; known forms are also counted and digested."""
+    found = secrets.find_secrets(_table(spark, root, "documents"))
+    known = F.filter("secrets", lambda s: s["kind"] < secrets.KINDS.index("entropy"))
+
+    def count(name: str):
+        kind = secrets.KINDS.index(name)
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{name}")
+
+    return found.select("doc_id", *map(count, secrets.KINDS), F.sha2(secrets.listed(known), 256).alias("base_sha256"),
+                        secrets.listed(F.col("secrets")).alias("spans"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of all documents, learned from those outside the held-out third."""
+    documents = _table(spark, root, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    labelled = documents.where(~held_out).select("text", "lang")
+    judged = language.identify_languages(documents.select("doc_id", "text"), labelled)
+    return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "phrases_per_letter")
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Group all documents with their near duplicates."""
+    return near_duplicates.near_duplicate_groups(_table(spark, root, "documents"))
