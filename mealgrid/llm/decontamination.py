@@ -72,6 +72,7 @@ def index_items(benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The items with words, shingles and fingerprint, and the anchors that lead to them."""
     words = benchmark.select("item_id", words_of(F.col("text")).alias("words")).distinct()
     items = stored(words.where(F.size("words") >= SHINGLE_WORDS)
+                   .withColumn("item_key", F.xxhash64("item_id", "words"))
                    .withColumn("shingles", shingles_of(F.col("words")))
                    .withColumn("fingerprint", simhash(F.col("words"))), "items")
     needed = F.floor((1 - SIMILARITY) * F.size("shingles") + 1e-9).cast("int") + 1
@@ -104,13 +105,14 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataF
 
     flips = [sum(1 << bit for bit in bits) for n in range(RADIUS // BLOCKS + 1)
              for bits in combinations(range(BLOCK_BITS), n)]
-    index = (items.select("item_id", "fingerprint", F.col("shingles").alias("item_shingles"),
-                          F.inline(_blocks(F.col("fingerprint"))))
+    index = (items.select("item_key", "fingerprint", F.inline(_blocks(F.col("fingerprint"))))
              .withColumn("value", F.explode(F.transform(F.lit(flips), lambda f: F.col("value").bitwiseXOR(
                  f.cast("long"))))))
     pairs = windows.select("*", F.inline(_blocks(F.col("print")))).join(index, ["block", "value"])
-    near = pairs.where(F.bit_count(F.col("print").bitwiseXOR(F.col("fingerprint"))) <= RADIUS)
-    return (near.withColumn("similarity", similarity(F.col("shingles"), F.col("item_shingles")))
+    near = (pairs.where(F.bit_count(F.col("print").bitwiseXOR(F.col("fingerprint"))) <= RADIUS)
+            .drop("fingerprint", "block", "value").distinct())
+    return (near.join(items.select("item_key", "item_id", F.col("shingles").alias("item_shingles")), "item_key")
+            .withColumn("similarity", similarity(F.col("shingles"), F.col("item_shingles")))
             .where(F.col("similarity") >= SIMILARITY)
             .groupBy("doc_id", "item_id")
             .agg(F.max(F.struct("similarity", (-F.col("start")).alias("before"))).alias("best"))

@@ -36,7 +36,8 @@ DARTS = int(COORDINATES * (np.log(COORDINATES) + 5))
 #: Pairs under the similarity share so many bands in fewer than 1 of 10,000 cases.
 SURE_BANDS = 20
 
-_TOGETHER = 1 << 20  # bytes of text that are hashed at a time
+#: Characters and darts that are hashed at a time; this bounds a worker's memory.
+_TOGETHER = 1 << 19
 #: Chance of at most k darts in a unit of weight and rank: Poisson with mean 1.
 _POISSON = np.cumsum([np.exp(-1) / float(np.prod(np.arange(1, k + 1))) for k in range(12)])
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
@@ -135,7 +136,7 @@ def sketch(documents: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            size = np.cumsum([len(t) for t in texts])
+            size = np.cumsum([len(t) + DARTS for t in texts])
             cuts = [0, *(np.flatnonzero(np.diff(size // _TOGETHER)) + 1).tolist(), len(texts)]
             for a, b in zip(cuts, cuts[1:], strict=False):
                 found = signatures(*weighted_shingles(texts[a:b]), b - a)
@@ -175,12 +176,12 @@ def connected(links: DataFrame) -> DataFrame:
         before = now
 
 
-def _relabelled(links: DataFrame, groups: DataFrame) -> DataFrame:
-    """Links whose ends ``a`` and ``b`` are in different groups, with these as ``ga`` and ``gb``."""
+def _between_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """The links whose ends ``a`` and ``b`` are in different groups."""
     for end in "ab":
         links = (links.join(groups.toDF(end, f"root_{end}"), end, "left")
                  .withColumn(f"g{end}", F.coalesce(f"root_{end}", end)).drop(f"root_{end}"))
-    return links.where("ga != gb")
+    return links.where("ga != gb").drop("ga", "gb")
 
 
 @F.pandas_udf("double")
@@ -216,17 +217,14 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     groups = connected(links)
 
     # First the strongest doubtful link of each node, then what still lies between groups.
-    texts = None
     for strongest in (True, False):
-        doubtful = _relabelled(pairs.where(F.col("bands") < SURE_BANDS), groups)
+        doubtful = _between_groups(pairs.where(F.col("bands") < SURE_BANDS), groups)
         if strongest:
             doubtful = doubtful.groupBy("a").agg(F.max_by("b", "bands").alias("b"))
         doubtful = stored(doubtful.select("a", "b"), "doubtful")
-        texts = _texts_of(documents, sketches, doubtful)
-        checked = (doubtful.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-                   .where(weighted_similarity("text_a", "text_b") >= SIMILARITY).select("a", "b"))
-        links = groups.toDF("a", "b").unionByName(checked)
-        groups = connected(links)
+        if not doubtful.isEmpty():
+            confirmed = _similar(doubtful, _texts_of(documents, sketches, doubtful))
+            groups = connected(groups.toDF("a", "b").unionByName(confirmed))
 
     named = sketches.select("doc_id", "node").join(groups, "node", "left").select(
         "doc_id", F.coalesce("root", "node").alias("root"))
@@ -237,9 +235,15 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 def _texts_of(documents: DataFrame, sketches: DataFrame, pairs: DataFrame) -> DataFrame:
     """``node, text``: one text for each node of the pairs."""
     nodes = pairs.select("a").union(pairs.select("b")).distinct().toDF("node")
-    keys = sketches.join(nodes, "node").groupBy("node").agg(F.min("text_key").alias("text_key"))
+    keys = stored(sketches.join(nodes, "node").groupBy("node").agg(F.min("text_key").alias("text_key")), "keys")
     texts = documents.select(F.xxhash64(_text()).alias("text_key"), _text().alias("text"))
-    return texts.join(keys, "text_key").dropDuplicates(["node"]).select("node", "text")
+    return stored(texts.join(keys, "text_key").dropDuplicates(["node"]).select("node", "text"), "texts")
+
+
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose texts are similar enough."""
+    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    return both.where(weighted_similarity("text_a", "text_b") >= SIMILARITY).select("a", "b")
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
