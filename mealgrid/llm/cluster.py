@@ -7,10 +7,14 @@ import shutil
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import mealgrid
 from mealgrid.session import new_run_folder, write_and_read
 
+#: Rows of a few numbers each that are sent to all tasks at most: some 50 MB.
+BROADCAST_ROWS = 1_000_000
+
 _shipped: set[str] = set()
 
 
@@ -23,6 +27,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return write_and_read(df, f"{new_run_folder(df.sparkSession, 'corpus')}/{name}")
 
 
+def sent_if_small(df: DataFrame) -> DataFrame:
+    """A stored table of narrow rows, marked for broadcast if it has few enough of them.
+
+    Joins with a larger one shuffle both sides.
+    """
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def ship_package(spark: SparkSession) -> None:
     """Let Python workers import this package, so that they keep models between tasks."""
     context = spark.sparkContext

@@ -21,10 +21,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mealgrid.llm.cluster import ship_package, stored
+from mealgrid.llm.cluster import sent_if_small, ship_package, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -237,7 +237,7 @@ def _texts_of(documents: DataFrame, sketches: DataFrame, pairs: DataFrame) -> Da
     nodes = pairs.select("a").union(pairs.select("b")).distinct().toDF("node")
     keys = stored(sketches.join(nodes, "node").groupBy("node").agg(F.min("text_key").alias("text_key")), "keys")
     texts = documents.select(F.xxhash64(_text()).alias("text_key"), _text().alias("text"))
-    return stored(texts.join(keys, "text_key").dropDuplicates(["node"]).select("node", "text"), "texts")
+    return stored(texts.join(sent_if_small(keys), "text_key").dropDuplicates(["node"]).select("node", "text"), "texts")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -252,8 +252,13 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     Of several rows with this doc_id one stays. Rows without a doc_id can't be named, so
     they all stay.
     """
-    kept = near_duplicate_groups(documents).select(F.col("class_id").alias("doc_id")).distinct()
-    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    named = (documents.join(stored(kept, "kept"), "doc_id", "left_semi").withColumn("_nth", nth)
-             .where("_nth = 1").drop("_nth"))
-    return named.unionByName(documents.where("doc_id is null"))
+    groups = stored(near_duplicate_groups(documents).where("doc_id is not null"), "groups")
+    copies = stored(groups.where("doc_id != class_id").select("doc_id").distinct(), "copies")
+    kept = documents.join(sent_if_small(copies), "doc_id", "left_anti").select(*documents.columns)
+    repeated = stored(groups.where("doc_id = class_id").groupBy("doc_id").count().where("count > 1")
+                      .select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return kept
+    repeated = sent_if_small(repeated)
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*documents.columns)
