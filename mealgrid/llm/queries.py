@@ -5,10 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealgrid.llm import decontamination, language, near_duplicates, packing, secrets, token_files
+from mealgrid.llm import (
+    decontamination,
+    language,
+    licences,
+    near_duplicates,
+    packing,
+    secrets,
+    token_files,
+    url_filter,
+    web_archives,
+)
 from mealgrid.llm.tokenizing import tokenizer_path
 from mealgrid.sources.tables import table_path
 
+#: Sites that are always crawled and sites that never are.
+SITE_RULES = [
+    url_filter.Rule("org/", "allow"),
+    url_filter.Rule("example.org/es/", "block"),
+    url_filter.Rule("example.org/en/1", "allow"),
+    url_filter.Rule("com/fr/", "allow"),
+    url_filter.Rule("com/de/", "block"),
+]
+
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
@@ -58,3 +77,19 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """Group all documents with their near duplicates."""
     return near_duplicates.near_duplicate_groups(_table(spark, root, "documents"))
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Find licence notices in all documents."""
+    return licences.find_licences(_table(spark, root, "documents"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all pages and describe what the archives hold."""
+    return web_archives.read_archives(web_archives.archive_pages(_table(spark, root, "pages")))
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block the URLs of all pages."""
+    judged = url_filter.judge_urls(_table(spark, root, "pages").select("page_id", "url"), SITE_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score")
