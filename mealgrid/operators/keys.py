@@ -10,30 +10,15 @@ come from the same partition layout even if executors are lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from mealgrid.session import ensure_checkpoint_dir
 
 _PART = "_part"
 _LOCAL = "_local"
-
-
-def _number_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    from pyspark import TaskContext
-
-    part = TaskContext.get().partitionId()
-    seen = 0
-    for batch in batches:
-        n = len(batch)
-        batch[_PART] = part
-        batch[_LOCAL] = range(seen + 1, seen + n + 1)
-        seen += n
-        yield batch
+# monotonically_increasing_id keeps the row's place in its partition in these bits.
+_LOCAL_BITS = (1 << 33) - 1
 
 
 def global_positions(df: DataFrame, order: list[Column], col: str = "rank",
@@ -43,22 +28,17 @@ def global_positions(df: DataFrame, order: list[Column], col: str = "rank",
     ``order`` must be a total order (end it with a unique key) for positions to
     be reproducible.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    schema = StructType(df.schema.fields + [StructField(_PART, LongType()),
-                                            StructField(_LOCAL, LongType())])
-    numbered = df.orderBy(*order).mapInPandas(_number_partition, schema).checkpoint(eager=True)
-    counts = numbered.groupBy(_PART).agg(F.max(_LOCAL).alias("n")).collect()
-    offsets, running = {}, start
-    for row in sorted(counts, key=lambda r: r[_PART]):
-        offsets[int(row[_PART])] = running
-        running += int(row["n"])
-    if offsets:
-        offset_map = F.create_map(*[F.lit(x) for kv in offsets.items() for x in kv])
-        position = F.element_at(offset_map, F.col(_PART)) + F.col(_LOCAL)
-    else:
-        position = F.lit(None).cast("long")
-    return numbered.withColumn(col, position.cast("long")).drop(_PART, _LOCAL)
+    ensure_checkpoint_dir(df.sparkSession)
+    local = F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_BITS))
+    numbered = (df.orderBy(*order).withColumn(_PART, F.spark_partition_id())
+                .withColumn(_LOCAL, local + 1).checkpoint(eager=True))
+    # One row per partition: small enough for one task and for every task.
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (numbered.groupBy(_PART).agg(F.max(_LOCAL).alias("_rows"))
+               .select(_PART, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")))
+    position = F.col("_before") + F.col(_LOCAL) + start
+    return (numbered.join(F.broadcast(offsets), _PART)
+            .withColumn(col, position.cast("long")).drop(_PART, _LOCAL, "_before"))
 
 
 def assign_surrogate_keys(entry_requests: DataFrame, consumption: DataFrame,
