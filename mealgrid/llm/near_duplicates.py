@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from mealgrid.llm.cluster import sent_if_small, ship_package, stored
 
@@ -184,7 +185,7 @@ def _between_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
     return links.where("ga != gb").drop("ga", "gb")
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def weighted_similarity(a, b):
     """Weighted Jaccard similarity of the texts' shingles."""
     import pandas as pd

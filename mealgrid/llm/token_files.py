@@ -83,6 +83,8 @@ def decode_block(n: int, states: np.ndarray, words: np.ndarray, frequency: np.nd
         x[short] = (x[short] << _HALF) | words[at:at + len(short)]
         at += len(short)
         states[:n - first] = x
+    if (states != _LOW).any():
+        raise ValueError("the coder's states don't end where they began")
     return ids
 
 

@@ -155,9 +155,12 @@ def _limit(steps: dict[int, tuple[int, int]]) -> float:
     if not allowed or not blocked:
         return -float("inf") if not blocked else 0.0
     wrong_allowed, wrong_blocked = 0, blocked
-    best = [(wrong_blocked / blocked, 0, min(steps))]
-    for step in sorted(steps):
+    best = []
+    order = sorted(steps)
+    for step, following in zip(order, [*order[1:], _MOST + 1], strict=True):
         wrong_allowed += steps[step][0]
         wrong_blocked -= steps[step][1]
-        best.append((wrong_allowed / allowed + wrong_blocked / blocked, abs(step + 1), step + 1))
+        # Any limit up to the next score does the same: take the one nearest to 0.
+        limit = min(max(step + 1, 0), following)
+        best.append((wrong_allowed / allowed + wrong_blocked / blocked, abs(limit), limit))
     return min(best)[2] * _STEP
