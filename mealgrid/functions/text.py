@@ -23,11 +23,6 @@ def strip_unicode(text: Column) -> Column:
     return F.regexp_replace(text, _EDGE_SPACE, "")
 
 
-def strip_spaces(text: Column) -> Column:
-    """Remove leading and trailing ASCII spaces only, as SQL ``trim`` does."""
-    return F.trim(text)
-
-
 def is_missing_token(text: Column) -> Column:
     return text.isNull() | text.isin(MISSING_TOKENS)
 
@@ -42,7 +37,7 @@ def parse_decimal(text: Column) -> Column:
     """
     cell = strip_unicode(text)
     well_formed = cell.rlike(_NUMBER)
-    exact = cell.try_cast("decimal(38,10)")
+    exact = cell.try_cast("decimal(38,28)")  # all digits of any number that can fit
     too_big_exact = exact.isNull()
     as_double = cell.try_cast("double")
     fits = F.round(exact, 2).try_cast("decimal(10,2)")

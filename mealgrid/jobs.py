@@ -258,7 +258,9 @@ def run_consumption_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 def run_typed_table_load(spark: SparkSession, root: str) -> DataFrame:
     folder = new_run_folder(spark, "typed_table_load")
-    return sinks.typed_table_load(_t(spark, root, "consumption"), "consumption",
+    # With the file's own columns, so that absent ones take their defaults.
+    stored = spark.read.parquet(table_path(root, "consumption"))
+    return sinks.typed_table_load(stored, "consumption",
                                   folder + "/consumption", DEFAULT_NOW)
 
 
@@ -317,7 +319,8 @@ def run_catalog_etl(spark: SparkSession, root: str) -> DataFrame:
     return clean
 
 
-def _catalog_run(spark: SparkSession, root: str, job: str, reload: bool) -> DataFrame:
+def _catalog_run(spark: SparkSession, root: str, job: str, reload: bool,
+                 standing_folder: str | None = None, load_id: str | None = None) -> DataFrame:
     first, second = _layouts(spark, root)
     folder = new_run_folder(spark, job)
     if not reload:
@@ -329,15 +332,13 @@ def _catalog_run(spark: SparkSession, root: str, job: str, reload: bool) -> Data
     if reload:
         rows, check = catalog_load.catalog_reload(etl, _t(spark, root, "consumption"), catalog)
     else:
-        rows, check = catalog_load.catalog_bulk_append(etl, catalog)
+        rows, check = catalog_load.append_load(etl, catalog, standing_folder or folder,
+                                               load_id or "first")
     sinks.write_report(spark, folder + "/report", raw_rows=first.count() + second.count(),
                        clean_rows=check.rows, refused=check.refused, reason=check.reason)
     if check.refused:
         return rows
-    target = folder + "/food_items"
-    if reload:
-        return sinks.write_parquet(rows, target)
-    return catalog_load.append_to_catalog(rows, target, DEFAULT_NOW)
+    return sinks.write_parquet(rows, folder + "/food_items") if reload else rows
 
 
 def run_catalog_bulk_append(spark: SparkSession, root: str) -> DataFrame:
@@ -348,8 +349,14 @@ def run_catalog_reload(spark: SparkSession, root: str) -> DataFrame:
     return _catalog_run(spark, root, "catalog_reload", reload=True)
 
 
-def run_food_catalog_load(spark: SparkSession, root: str) -> DataFrame:
-    return _catalog_run(spark, root, "food_catalog_load", reload=False)
+def run_food_catalog_load(spark: SparkSession, root: str, standing_folder: str | None = None,
+                          load_id: str | None = None) -> DataFrame:
+    """Load the food files into the catalog, all or nothing.
+
+    With a ``standing_folder`` the load joins those before it there, under its own
+    ``load_id``; without one each run stands alone.
+    """
+    return _catalog_run(spark, root, "food_catalog_load", False, standing_folder, load_id)
 
 
 # Entry requests ------------------------------------------------------------
@@ -501,11 +508,19 @@ def _edit_job(spark: SparkSession, root: str, job: str, op: str) -> DataFrame:
         (F.when(F.col("_upd"), F.col(f"u_{c}")).otherwise(F.col(c)) if c in updatable
          else F.col(c)).alias(c) for c in schemas.columns_of("users")])
     sinks.write_parquet(new_users, folder + "/users")
-    sinks.write_parquet(profile_changes.profile_change_audit(
-        requests.where(F.col("op") == op), users), folder + "/user_profile_changes_appended")
+    audit = profile_changes.profile_change_audit(requests.where(F.col("op") == op), users)
+    _append_audit(audit, _t(spark, root, "user_profile_changes"), folder)
     return result
 
 
+def _append_audit(audit: DataFrame, changes: DataFrame, folder: str) -> DataFrame:
+    """Write new audit rows in the audit table's form, with ids above all stored ones."""
+    numbered = keys.global_positions(audit, [F.col("request_seq").asc()], "change_id",
+                                     keys.high_water_mark(changes, "change_id"))
+    return sinks.write_parquet(numbered.select(*schemas.columns_of("user_profile_changes")),
+                               folder + "/user_profile_changes_appended")
+
+
 def run_update_own_profiles(spark: SparkSession, root: str) -> DataFrame:
     return _edit_job(spark, root, "update_own_profiles", "update_own")
 
@@ -525,10 +540,7 @@ def run_profile_change_audit(spark: SparkSession, root: str) -> DataFrame:
                                                  _t(spark, root, "users"))
     folder = new_run_folder(spark, "profile_change_audit")
     written = sinks.write_parquet(audit, folder + "/audit")
-    numbered = keys.global_positions(written, [F.col("request_seq").asc()], "change_id",
-                                     keys.high_water_mark(changes, "change_id"))
-    sinks.write_parquet(numbered.select(*schemas.columns_of("user_profile_changes")),
-                        folder + "/user_profile_changes_appended")
+    _append_audit(written, changes, folder)
     return written
 
 
@@ -559,10 +571,11 @@ def run_profile_request_batch(spark: SparkSession, root: str) -> DataFrame:
                                                                       t["users"])
     results = sinks.write_parquet(results, folder + "/results")
     sinks.write_parquet(results.where("status = 'rejected'"), folder + "/rejected")
-    sinks.write_parquet(audit, folder + "/audit_appended")
+    appended = _append_audit(audit, t["user_profile_changes"], folder)
     gone = results.where("status = 'accepted' AND op = 'delete'").select("user_id")
+    # The new audit rows take part in the cascade: their editors may be among the deleted.
     new_log, foods, changes = profile_changes.cascade_user_deletes(
-        gone, t["consumption"], t["food_items"], t["user_profile_changes"])
+        gone, t["consumption"], t["food_items"], t["user_profile_changes"].unionByName(appended))
     sinks.write_parquet(new_log, folder + "/consumption")
     sinks.write_parquet(foods, folder + "/food_items")
     sinks.write_parquet(changes, folder + "/user_profile_changes")

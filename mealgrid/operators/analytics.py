@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mealgrid.functions.decimals import exact_mean, ratio_percent
 from mealgrid.operators import views
-from mealgrid.operators.entries import as_date, daily_rollup, distinct_entries, lookback_start
+from mealgrid.operators.entries import as_date, distinct_entries, lookback_start, rollup_of
 from mealgrid.operators.ranking import global_top, top_per_group
 from mealgrid.schemas import NUTRIENTS
 
@@ -18,9 +18,9 @@ DEFAULT_AS_OF = dt.date(2024, 6, 30)
 DEFAULT_DAYS = 30
 
 
-def _window_entries(consumption: DataFrame, as_of, days: int) -> DataFrame:
+def _window_rollup(consumption: DataFrame, as_of, days: int) -> DataFrame:
     # The bound is a literal date, so the predicate reaches the Parquet scan.
-    return distinct_entries(consumption, F.col("date") >= F.lit(lookback_start(as_of, days)))
+    return rollup_of(consumption, F.col("date") >= F.lit(lookback_start(as_of, days)))
 
 
 def calorie_progress(consumption: DataFrame, users: DataFrame, as_of=DEFAULT_AS_OF,
@@ -30,7 +30,7 @@ def calorie_progress(consumption: DataFrame, users: DataFrame, as_of=DEFAULT_AS_
     ``calorie_difference = total_calories - target_calories``; days without
     entries have no row; there is no upper date bound.
     """
-    summary = views.summarize_days(daily_rollup(_window_entries(consumption, as_of, days)), users)
+    summary = views.summarize_days(_window_rollup(consumption, as_of, days), users)
     return summary.select(
         "user_id", "date", "meals_count", *[f"total_{n}" for n in NUTRIENTS],
         "avg_health_score", "target_calories",
@@ -41,7 +41,7 @@ def calorie_progress(consumption: DataFrame, users: DataFrame, as_of=DEFAULT_AS_
 def health_score_trend(consumption: DataFrame, as_of=DEFAULT_AS_OF,
                        days: int = DEFAULT_DAYS) -> DataFrame:
     """Daily health score rows in the look-back window."""
-    return views.health_by_day(daily_rollup(_window_entries(consumption, as_of, days)))
+    return views.health_by_day(_window_rollup(consumption, as_of, days))
 
 
 def meal_distribution(consumption: DataFrame, as_of=DEFAULT_AS_OF,
@@ -49,7 +49,8 @@ def meal_distribution(consumption: DataFrame, as_of=DEFAULT_AS_OF,
     """Per user and stored meal type in the look-back: entries, calories, mean score."""
     entries = distinct_entries(
         consumption,
-        (F.col("date") >= F.lit(lookback_start(as_of, days))) & F.col("meal_type").isNotNull())
+        (F.col("date") >= F.lit(lookback_start(as_of, days))) & F.col("meal_type").isNotNull(),
+        ["user_id", "meal_type", "calories", "health_score"])
     return (
         entries.groupBy("user_id", "meal_type")
         .agg(F.count(F.lit(1)).alias("count"), F.sum("calories").alias("cal_sum"),
@@ -97,8 +98,9 @@ def weekly_trends(consumption: DataFrame, users: DataFrame) -> DataFrame:
 def day_totals(consumption: DataFrame, day=DEFAULT_AS_OF) -> DataFrame:
     """One day's totals of five nutrients per user, and a mean score counting
     missing scores as zero (unrounded)."""
-    entries = distinct_entries(consumption, F.col("date") == F.lit(as_date(day)))
     five = [n for n in NUTRIENTS if n != "sugars"]
+    entries = distinct_entries(consumption, F.col("date") == F.lit(as_date(day)),
+                               ["user_id", *five, "health_score"])
     return (
         entries.groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("entries"),
@@ -116,7 +118,7 @@ def day_totals(consumption: DataFrame, day=DEFAULT_AS_OF) -> DataFrame:
 def popular_foods_by_user(consumption: DataFrame, food_items: DataFrame, limit: int = 20) -> DataFrame:
     """Each logging user's most eaten known foods of all time, top ``limit`` per user."""
     pairs = (
-        distinct_entries(consumption)
+        distinct_entries(consumption, columns=["user_id", "food_id", "calories", "health_score"])
         .groupBy("user_id", "food_id")
         .agg(F.count(F.lit(1)).alias("times"), F.sum("calories").alias("cal_sum"),
              F.sum("health_score").alias("score_sum"), F.count("health_score").alias("score_n"))

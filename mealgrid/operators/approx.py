@@ -21,7 +21,7 @@ DISTINCT_RSD = 0.01
 
 def approx_food_reach(consumption: DataFrame) -> DataFrame:
     """Per food in the log: exact distinct entries and estimated distinct eaters."""
-    return distinct_entries(consumption).groupBy("food_id").agg(
+    return distinct_entries(consumption, columns=["food_id", "user_id"]).groupBy("food_id").agg(
         F.count(F.lit(1)).cast("long").alias("entries"),
         F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("reach_estimate"),
     )
@@ -29,7 +29,7 @@ def approx_food_reach(consumption: DataFrame) -> DataFrame:
 
 def approx_daily_active_users(consumption: DataFrame) -> DataFrame:
     """Per date: exact distinct entries and estimated distinct logging users."""
-    return distinct_entries(consumption).groupBy("date").agg(
+    return distinct_entries(consumption, columns=["date", "user_id"]).groupBy("date").agg(
         F.count(F.lit(1)).cast("long").alias("entries"),
         F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double")
         .alias("active_users_estimate"),
@@ -57,7 +57,7 @@ def approx_daily_calorie_quantiles(consumption: DataFrame) -> DataFrame:
     date range, not by the size of the log; the quantile is picked from it in
     rank order, which also keeps ties within the stated rank error.
     """
-    daily = distinct_entries(consumption).groupBy("user_id", "date").agg(
+    daily = distinct_entries(consumption, columns=["user_id", "date", "calories"]).groupBy("user_id", "date").agg(
         F.sum("calories").alias("day_calories"))
     per_user = daily.groupBy("user_id").agg(
         F.count(F.lit(1)).cast("long").alias("days"),

@@ -3,9 +3,9 @@
 The log may hold re-exported copies of an entry (identical rows sharing an
 ``entry_id``). Every report counts an entry once, so reads go through
 :func:`distinct_entries`. Filters are applied before the deduplication so they
-reach the Parquet scan; ``dropDuplicates`` is planned as a partial aggregate,
-so even an entry copied a huge number of times is collapsed map-side before
-the shuffle on ``entry_id``.
+reach the Parquet scan. As copies are identical, distinct rows of the columns that
+a report needs are its entries: a hash aggregate that collapses copies map-side and
+lets later filters on any of these columns through to the scan.
 """
 
 from __future__ import annotations
@@ -27,10 +27,22 @@ def lookback_start(as_of: dt.date | str, days: int) -> dt.date:
     return as_date(as_of) - dt.timedelta(days=days)
 
 
-def distinct_entries(consumption: DataFrame, where: Column | None = None) -> DataFrame:
-    """One row per ``entry_id``, optionally filtered first (filters are pushed to the scan)."""
+def distinct_entries(consumption: DataFrame, where: Column | None = None,
+                     columns: list[str] | None = None) -> DataFrame:
+    """One row per ``entry_id``, optionally filtered first (filters are pushed to the scan).
+
+    Reports name the ``columns`` that they need; without them all columns stay.
+    """
     rows = consumption if where is None else consumption.where(where)
-    return rows.dropDuplicates(["entry_id"])
+    if columns is None:
+        return rows.dropDuplicates(["entry_id"])
+    return rows.select("entry_id", *columns).distinct()
+
+
+def rollup_of(consumption: DataFrame, where: Column | None = None) -> DataFrame:
+    """The per-day rollup of the log's distinct entries."""
+    columns = ["user_id", "date", *NUTRIENTS, "health_score"]
+    return daily_rollup(distinct_entries(consumption, where, columns))
 
 
 def daily_rollup(entries: DataFrame) -> DataFrame:

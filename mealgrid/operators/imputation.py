@@ -2,8 +2,8 @@
 and the food, trained and applied with Spark aggregates and joins.
 
 Training counts are three small tables (meal, hour x meal, food x meal);
-scoring joins each entry to its hour's and food's counts. Entries whose id
-ends in 0 are held out for measuring accuracy and never used for training.
+scoring joins each entry to its hour's and food's counts. Labelled entries whose
+id ends in 0 are held out for measuring accuracy and never used for training.
 """
 
 from __future__ import annotations
@@ -30,11 +30,11 @@ def _log_likelihood(counts: DataFrame, key: str, totals: DataFrame, n_values: st
 
 def meal_type_imputation(consumption: DataFrame, food_items: DataFrame) -> DataFrame:
     """Predicted meal type for held-out entries and entries with a null or invalid meal type."""
-    entries = distinct_entries(consumption).select(
+    labelled = F.coalesce(F.col("meal_type").isin(MEAL_TYPES), F.lit(False))
+    entries = distinct_entries(consumption, columns=["food_id", "meal_type", "created_at"]).select(
         "entry_id", "food_id", "meal_type",
         F.coalesce(F.hour("created_at"), F.lit(-1)).alias("hour"),
-        (F.col("entry_id") % 10 == 0).alias("held_out"))
-    labelled = F.col("meal_type").isin(MEAL_TYPES)
+        (labelled & F.coalesce(F.col("entry_id") % 10 == 0, F.lit(False))).alias("held_out"))
     train = entries.where(labelled & ~F.col("held_out"))
 
     meal_counts = train.groupBy("meal_type").agg(F.count(F.lit(1)).alias("meal_n"))
@@ -48,7 +48,7 @@ def meal_type_imputation(consumption: DataFrame, food_items: DataFrame) -> DataF
     meal_n = {r["meal_type"]: int(r["meal_n"]) for r in meal_counts.collect()}
     total = sum(meal_n.values()) or 1
 
-    targets = entries.where(F.col("held_out") | ~F.coalesce(labelled, F.lit(False)))
+    targets = entries.where(F.col("held_out") | ~labelled)
     scored = (targets
               .join(hour_ll.select("hour", *[F.col(m).alias(f"h_{m}") for m in MEAL_TYPES]), "hour", "left")
               .join(food_ll.select("food_id", *[F.col(m).alias(f"f_{m}") for m in MEAL_TYPES]),

@@ -23,7 +23,7 @@ def _like_pattern(term: str) -> str:
     A backslash escapes the next character; one before an ordinary character
     (or at the end) just disappears, as in SQL's default LIKE escape.
     """
-    cleaned = re.sub(r"\\(?![%_\\])", "", term)
+    cleaned = re.sub(r"(?s)\\(.?)", lambda m: m[0] if m[1] in ("%", "_", "\\") else m[1], term)
     return f"%{cleaned}%"
 
 

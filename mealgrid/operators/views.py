@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealgrid.functions.decimals import exact_mean
-from mealgrid.operators.entries import daily_rollup, distinct_entries
+from mealgrid.operators.entries import distinct_entries, rollup_of
 from mealgrid.schemas import NUTRIENTS
 
 VIEW_NAMES = [
@@ -39,13 +39,13 @@ def daily_summary(consumption: DataFrame, users: DataFrame) -> DataFrame:
 
     Entries of users missing from ``users`` are left out.
     """
-    return summarize_days(daily_rollup(distinct_entries(consumption)), users)
+    return summarize_days(rollup_of(consumption), users)
 
 
 def food_popularity(food_items: DataFrame, consumption: DataFrame) -> DataFrame:
     """Per catalog food, eaten or not: times eaten, mean score, catalog calories and protein."""
     per_food = (
-        distinct_entries(consumption)
+        distinct_entries(consumption, columns=["food_id", "health_score"])
         .groupBy("food_id")
         .agg(F.count(F.lit(1)).alias("times"), F.sum("health_score").alias("score_sum"),
              F.count("health_score").alias("score_n"))
@@ -96,7 +96,7 @@ def user_progress(users: DataFrame, consumption: DataFrame) -> DataFrame:
 
     The "daily" averages are means over entries, not over days.
     """
-    totals = per_user_totals(daily_rollup(distinct_entries(consumption)))
+    totals = per_user_totals(rollup_of(consumption))
     return progress_from_totals(users, totals)
 
 
@@ -110,7 +110,7 @@ def health_by_day(rollup: DataFrame) -> DataFrame:
 
 def daily_health_score(consumption: DataFrame) -> DataFrame:
     """Per user and day (no user join): mean score to 2 places and entry count."""
-    return health_by_day(daily_rollup(distinct_entries(consumption)))
+    return health_by_day(rollup_of(consumption))
 
 
 def overall_from_rollup(rollup: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def overall_from_rollup(rollup: DataFrame) -> DataFrame:
 
 def overall_health_score(consumption: DataFrame) -> DataFrame:
     """Per logging user: lifetime mean score weighted by entry, entries, days tracked."""
-    return overall_from_rollup(daily_rollup(distinct_entries(consumption)))
+    return overall_from_rollup(rollup_of(consumption))
 
 
 def food_distribution(consumption: DataFrame, users: DataFrame, food_items: DataFrame) -> DataFrame:

@@ -12,12 +12,13 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealgrid.functions.text import is_missing_token, parse_decimal, strip_unicode
 from mealgrid.operators.keys import global_positions, high_water_mark
-from mealgrid.schemas import NUTRIENTS, columns_of
+from mealgrid.schemas import NUTRIENTS, columns_of, struct_of
+from mealgrid.session import folder_exists
 from mealgrid.sources.food_files import NUMERIC, POSITION, aliased_rows
 
 log = logging.getLogger(__name__)
@@ -151,21 +152,36 @@ def _empty_like(food_items: DataFrame) -> DataFrame:
     return food_items.select(*columns_of("food_items")).limit(0)
 
 
-def append_to_catalog(rows: DataFrame, catalog_folder: str, load_time: dt.datetime) -> DataFrame:
-    """Append accepted rows under the catalog folder, once per load.
-
-    The rows go to a sub-folder named for the load, written in overwrite mode,
-    so a restarted load replaces its own unfinished files and never adds the
-    rows twice. Readers take every sub-folder (``read_catalog_folder``).
-    """
-    path = f"{catalog_folder.rstrip('/')}/load-{load_time.strftime('%Y%m%dT%H%M%S')}"
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def read_catalog_folder(spark: SparkSession, catalog_folder: str) -> DataFrame:
+    """All loads appended under a catalog folder; none if it isn't there yet."""
+    schema = struct_of("food_items")
+    if not folder_exists(spark, catalog_folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(catalog_folder)
 
 
-def read_catalog_folder(spark, catalog_folder: str) -> DataFrame:
-    """All loads appended under a catalog folder."""
-    from mealgrid.schemas import struct_of
+def append_load(etl_rows: DataFrame, food_items: DataFrame, standing_folder: str,
+                load_id: str) -> tuple[DataFrame, LoadCheck]:
+    """Append one load to the catalog that a standing folder keeps beside ``food_items``.
 
-    return (spark.read.schema(struct_of("food_items")).option("recursiveFileLookup", "true")
-            .parquet(catalog_folder))
+    Names and ids are checked against ``food_items`` and all loads appended before. Each load
+    has a sub-folder of its own, which is never overwritten: a ``load_id`` that was used raises
+    an error. Ids start above the high-water mark, which is stored before the rows, so the id
+    of a deleted food isn't given again. Returns the new rows and the check that decided.
+    """
+    spark = etl_rows.sparkSession
+    loads, marks = f"{standing_folder}/food_items", f"{standing_folder}/last_ids"
+    known = food_items.select(*columns_of("food_items")).unionByName(read_catalog_folder(spark, loads))
+    check = check_batch(etl_rows, known)
+    if check.refused:
+        log.warning("catalog load refused: %s", check.reason)
+        return _empty_like(food_items), check
+    start = high_water_mark(known, "food_id")
+    if folder_exists(spark, marks):
+        stored = spark.read.option("recursiveFileLookup", "true").schema("last_id long").parquet(marks)
+        start = max(start, high_water_mark(stored, "last_id"))
+    mark = spark.createDataFrame([(start + check.rows,)], "last_id long").coalesce(1)
+    mark.write.mode("errorifexists").parquet(f"{marks}/load-{load_id}")
+    path = f"{loads}/load-{load_id}"
+    number_rows(etl_rows, start).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(struct_of("food_items")).parquet(path), check

@@ -130,7 +130,8 @@ def _fold(events: pd.DataFrame) -> pd.DataFrame:
                 if new["meal_type"] == "":
                     new["meal_type"] = None
                 if "portion_size" in sent:
-                    portion = None if _missing(new["portion_size"]) else new["portion_size"]
+                    portion = Decimal("1.00") if _missing(new["portion_size"]) else new["portion_size"]
+                    new["portion_size"] = portion
                     for n in NUTRIENTS:
                         new[n] = _scale(food.get(f"f_{n}"), portion)
                     new["health_score"] = _score(food, portion)

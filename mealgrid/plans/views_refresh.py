@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealgrid.operators import views
-from mealgrid.operators.entries import daily_rollup, distinct_entries
+from mealgrid.operators.entries import rollup_of
 
 VERSION_LOG = "_versions"
 
@@ -26,7 +26,7 @@ def build_views(spark: SparkSession, users: DataFrame, food_items: DataFrame,
                 consumption: DataFrame, folder: str) -> dict[str, DataFrame]:
     """The six views, with the shared daily rollup materialized under ``folder``."""
     rollup_path = f"{folder}/_daily_rollup"
-    daily_rollup(distinct_entries(consumption)).write.mode("overwrite").parquet(rollup_path)
+    rollup_of(consumption).write.mode("overwrite").parquet(rollup_path)
     rollup = spark.read.parquet(rollup_path)
     return {
         "daily_summary": views.summarize_days(rollup, users),

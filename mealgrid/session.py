@@ -52,6 +52,13 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/mealgrid/{job}/run-{uuid.uuid4().hex}"
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there, in whatever file system the path names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(hadoop_path) and files.getFileStatus(hadoop_path).isDirectory()
+
+
 def write_and_read(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet and return the table read back (lineage cut)."""
     df.write.mode(mode).parquet(path)

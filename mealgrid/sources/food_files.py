@@ -35,7 +35,7 @@ POSITION = ["source_file", "line_no"]
 
 # Group files of one drop: FOOD-DATA-GROUP1.csv .. FOOD-DATA-GROUP5.csv.
 GROUP_NUMBERS = [1, 2, 3, 4, 5]
-_GROUP_FILE = r"FOOD-DATA-GROUP(\d+)\.csv$"
+_GROUP_FILE = r"(?:^|/)FOOD-DATA-GROUP([1-5])\.csv$"
 
 
 def resolve_header_aliases(raw: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def food_file_scan(*layouts: tuple[str, DataFrame]) -> DataFrame:
 
 
 def warn_missing_files(scan: DataFrame) -> int:
-    """Log a warning per missing group file; raise when no file is present at all.
+    """Log how many group files are missing; raise when no file is present at all.
 
     Returns the number of present files. The inventory has one row per drop and
     group number, so it is file metadata, not table data.
@@ -129,6 +129,6 @@ def warn_missing_files(scan: DataFrame) -> int:
     present = scan.where("present").count()
     if present == 0:
         raise FileNotFoundError("no food file is present")
-    for row in scan.where("NOT present").select("drop", "group_no").toLocalIterator():
-        log.warning("missing food file %s/FOOD-DATA-GROUP%d.csv", row["drop"], row["group_no"])
+    if missing := scan.where("NOT present").count():
+        log.warning("%d food files are missing; the inventory lists them as not present", missing)
     return present

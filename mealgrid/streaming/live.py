@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,17 +22,11 @@ from mealgrid import schemas
 from mealgrid.operators.entries import daily_rollup
 from mealgrid.operators.views import summarize_days
 from mealgrid.plans.entry_changes import log_consumption
+from mealgrid.session import folder_exists
 
 BATCH = "batch"
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
-
-
 def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
     """A stored table read as a file stream with its fixed schema.
 
@@ -43,17 +36,16 @@ def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int
     path = f"{root.rstrip('/')}/{name}.parquet"
     reader = (spark.readStream.schema(schemas.struct_of(name))
               .option("maxFilesPerTrigger", files_per_batch))
-    if _is_directory(spark, path):
+    if folder_exists(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def _read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Every batch folder under ``folder`` (none yet: no rows), with its batch id."""
-    try:
+    if folder_exists(spark, folder):
         return spark.read.schema(f"{schema}, {BATCH} bigint").parquet(folder)
-    except AnalysisException:
-        return spark.createDataFrame([], f"{schema}, {BATCH} bigint")
+    return spark.createDataFrame([], f"{schema}, {BATCH} bigint")
 
 
 def _earlier(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:

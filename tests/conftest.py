@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import SparkSession
 
+sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
 
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01, sf0.1 and odd (from TEST_DATA_DIR)."""
@@ -45,34 +47,3 @@ def sf01() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def normalize(value):
-    if isinstance(value, Decimal):
-        return value.normalize() if value == value.to_integral() else value.normalize()
-    if isinstance(value, float):
-        return round(value, 9)
-    if isinstance(value, (list, tuple)):
-        return tuple(normalize(v) for v in value)
-    if isinstance(value, dict):
-        return tuple(sorted((k, normalize(v)) for k, v in value.items()))
-    return value
-
-
-def rows_of(df) -> list[tuple]:
-    return sorted((tuple(normalize(v) for v in r) for r in df.collect()), key=repr)
-
-
-def duck_rows(con, sql: str) -> list[tuple]:
-    return sorted((tuple(normalize(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)
-
-
-def duck_connection(folder: str, tables: list[str]):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in tables:
-        path = os.path.join(folder, f"{t}.parquet")
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck_connection, duck_rows, rows_of
 from mealgrid import jobs
 from mealgrid.sqlref import available, reference_sql
+from table_rows import duck_connection, duck_rows, rows_of
 
 TABLES = ["users", "food_items", "consumption", "user_profile_changes", "entry_requests",
           "food_requests", "profile_requests", "food_file_rows", "food_file_rows_alt"]
