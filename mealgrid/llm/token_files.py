@@ -30,7 +30,7 @@ from mealgrid.session import new_run_folder
 #: Ids of a block and lanes that share them.
 BLOCK_IDS, LANES = 1 << 20, 1 << 12
 #: A file is closed once it has this many ids.
-FILE_IDS = 6 << 20
+FILE_IDS = 4 << 20
 #: Frequencies of a file add up to 2 to this power; more distinct ids need a larger one.
 SCALE_BITS = 20
 _LOW = np.uint64(1 << 31)

@@ -15,7 +15,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
-MEMO_PIECES = 700_000
+MEMO_PIECES = 900_000
 #: Longer pieces (encoded data, texts without spaces) are encoded but not kept.
 MEMO_CHARS = 48
 #: Characters whose pieces are held as Python strings at a time.
