@@ -23,7 +23,7 @@ from mealgrid.sources.tables import table_path
 SITE_RULES = [
     url_filter.Rule("org/", "allow"),
     url_filter.Rule("example.org/es/", "block"),
-    url_filter.Rule("example.org/en/1", "allow"),
+    url_filter.Rule("example.org/en/1", "block"),
     url_filter.Rule("com/fr/", "allow"),
     url_filter.Rule("com/de/", "block"),
 ]
