@@ -43,28 +43,37 @@ def text_key(text: Column) -> Column:
 
 
 def fingerprints(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """``text_key, fingerprint`` of each distinct ``text`` that has a term of the lexicon.
+    """``texts`` with ``text_key`` and ``fingerprint`` in place of ``text``; equal rows become one.
 
     A fingerprint has ``PARTS`` hashes of ``_DIGITS`` hexadecimal digits, or as many dashes for
-    a part without any of the text's terms.
+    a part without any of the text's terms. Where no part has any, all of them get the hash of
+    the text's terms or, without terms, of the text itself; null counts as empty. Rows that are
+    already dealt out by some of the other columns stay where they are.
     """
-    words = texts.select(text_key(F.col("text")).alias("text_key"), F.explode(_terms(F.col("text"))).alias("word"))
-    found = words.select("text_key", F.xxhash64("word").alias("term")).join(sent_if_small(lexicon), "term")
-    terms = found.groupBy("text_key").agg(F.array_sort(F.collect_set("term")).alias("terms"))
-
-    def part(k: int) -> Column:
-        mask = (16 << k % SIZES) - 1
-        chosen = F.filter("terms", lambda t: F.xxhash64(t, F.lit(k)).bitwiseAND(F.lit(mask)) == 0)
-        return F.when(F.size(chosen) == 0, NO_TERMS).otherwise(
-            F.lpad(F.hex(F.xxhash64(chosen).bitwiseAND(F.lit((1 << 4 * _DIGITS) - 1))), _DIGITS, "0"))
-
-    return terms.select("text_key", F.concat(*map(part, range(PARTS))).alias("fingerprint"))
-
-
-def fingerprint_or_key(fingerprint: Column, key: Column) -> Column:
-    """The fingerprint, or for a text without lexicon terms one that only equal texts have."""
-    return F.coalesce(fingerprint, F.repeat(F.lpad(F.hex(key.bitwiseAND(F.lit((1 << 4 * _DIGITS) - 1))),
-                                                   _DIGITS, "0"), PARTS))
+    others = [c for c in texts.columns if c not in ("text", "text_key", "fingerprint")]
+    # The empty word is no term: it keeps the texts that have none.
+    words = F.array_union(_terms(F.coalesce("text", F.lit(""))), F.array(F.lit("")))
+    kept = lexicon.select(F.col("term").alias("_term")).union(lexicon.sparkSession.range(1).select(F.xxhash64(F.lit(""))))
+    found = (texts.select(*others, text_key(F.col("text")).alias("text_key"), F.explode(words).alias("_word"))
+             .withColumn("_term", F.xxhash64("_word")).join(sent_if_small(kept), "_term"))
+    terms = found.groupBy(*others, "text_key").agg(
+        F.array_sort(F.collect_set(F.when(F.col("_word") != "", F.col("_term")))).alias("_terms"))
+
+    def part(k: Column) -> Column:
+        mask = F.get(F.lit([(16 << size) - 1 for size in range(SIZES)]), k % SIZES)
+        return F.filter("_terms", lambda t: F.xxhash64(t, k).bitwiseAND(mask) == 0)
+
+    parts = F.transform(F.transform(F.lit(list(range(PARTS))), part), lambda chosen: F.when(
+        F.size(chosen) == 0, NO_TERMS).otherwise(_digits(F.xxhash64(chosen))))
+    alone = F.when(F.size("_terms") == 0, F.col("text_key")).otherwise(F.xxhash64("_terms"))
+    found = terms.select("*", F.array_join(parts, "").alias("fingerprint"))
+    return found.withColumn("fingerprint", F.when(
+        F.col("fingerprint") == NO_TERMS * PARTS, F.repeat(_digits(alone), PARTS)).otherwise(
+        F.col("fingerprint"))).drop("_terms")
+
+
+def _digits(number: Column) -> Column:
+    return F.lpad(F.hex(number.bitwiseAND(F.lit((1 << 4 * _DIGITS) - 1))), _DIGITS, "0")
 
 
 def likeness(a: Column, b: Column) -> Column:
