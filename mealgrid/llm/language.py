@@ -11,7 +11,6 @@ Only letters count: case is folded, and anything between letters is one space.
 
 from __future__ import annotations
 
-from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -185,12 +184,6 @@ class CrossParser:
         return found
 
 
-@lru_cache(maxsize=2)
-def cross_parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
-    """The worker's parser for these samples; kept between tasks."""
-    return CrossParser(samples)
-
-
 def identify_languages(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     """``documents`` with ``lang_pred``, ``score`` and ``phrases_per_letter``.
 
@@ -201,7 +194,8 @@ def identify_languages(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     the results are replaced.
     """
     ship_package(documents.sparkSession)
-    samples = sample_languages(labelled)
+    # Built once, of bounded size; workers let go of it when they turn to other work.
+    parser = documents.sparkSession.sparkContext.broadcast(CrossParser(sample_languages(labelled)))
     names = ["lang_pred", "score", "phrases_per_letter"]
     others = documents.drop(*names)
 
@@ -209,7 +203,7 @@ def identify_languages(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     def judge(texts):
         import pandas as pd
 
-        return pd.DataFrame(cross_parser(samples).judge(texts.tolist()), columns=names)
+        return pd.DataFrame(parser.value.judge(texts.tolist()), columns=names)
 
     return others.withColumn("judged", judge("text")).select(*others.columns, "judged.*")
 
