@@ -11,7 +11,6 @@ Only letters count: case is folded, and anything between letters is one space.
 
 from __future__ import annotations
 
-
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
