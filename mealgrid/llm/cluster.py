@@ -15,6 +15,9 @@ from mealgrid.session import new_run_folder, write_and_read
 #: Rows of a few numbers each that are sent to all tasks at most: some 50 MB.
 BROADCAST_ROWS = 1_000_000
 
+#: Whole texts that a Python worker gets at a time.
+BATCH_TEXTS = 1000
+
 _shipped: set[str] = set()
 
 
@@ -46,6 +49,13 @@ def ship_package(spark: SparkSession) -> None:
     _shipped.add(context.applicationId)
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """Bound what a Python worker holds of long texts; a smaller setting of the session stays."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name, "10000")) <= BATCH_TEXTS:
+        spark.conf.set(name, str(BATCH_TEXTS))
+
+
 def shared_file(uri: str):
     """The pyarrow file system of a file in the shared folder, and the file's path there."""
     from pyarrow import fs

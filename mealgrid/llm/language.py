@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mealgrid.llm.cluster import ship_package
+from mealgrid.llm.cluster import send_small_batches, ship_package
 
 #: Characters of all samples together, in equal shares for the languages.
 SAMPLE_CHARS = 120_000
@@ -193,6 +193,7 @@ def identify_languages(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     the results are replaced.
     """
     ship_package(documents.sparkSession)
+    send_small_batches(documents.sparkSession)
     # Built once, of bounded size; workers let go of it when they turn to other work.
     parser = documents.sparkSession.sparkContext.broadcast(CrossParser(sample_languages(labelled)))
     names = ["lang_pred", "score", "phrases_per_letter"]

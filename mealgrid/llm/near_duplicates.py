@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from mealgrid.llm.cluster import sent_if_small, ship_package, stored
+from mealgrid.llm.cluster import send_small_batches, sent_if_small, ship_package, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -133,6 +133,7 @@ def _combined(numbers: np.ndarray) -> np.ndarray:
 def sketch(documents: DataFrame) -> DataFrame:
     """``doc_id, text_key, node, bands`` of each row: ``node`` is a hash of the signature."""
     ship_package(documents.sparkSession)
+    send_small_batches(documents.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
