@@ -9,10 +9,13 @@ looks only at the ranks that it needs to fill its coordinates, the work for long
 hardly grows with the signature.
 
 Coordinates are joined in bands. Documents with an equal signature count as one from there
-on. In each band, documents are linked with the first and the last one that has the same
-values, never with all of them, so a group of copies costs what its size is. Pairs that
-share many bands are similar beyond doubt; others are compared exactly where they would
-join two groups.
+on. In each band, documents are first linked with two that have the same values, never with
+all of them, so a group of copies costs what its size is. One of the two is the document
+that meets the most others in its bands: an original is similar to all its edited copies,
+while these may be too different from each other. Pairs that share many bands are similar
+beyond doubt; others are compared exactly where they would join two groups. Where documents
+of a band are still in different groups, all of them are compared across the groups, in
+blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -36,9 +39,12 @@ COORDINATES = BANDS * ROWS
 DARTS = int(COORDINATES * (np.log(COORDINATES) + 5))
 #: Pairs under the similarity share so many bands in fewer than 1 of 10,000 cases.
 SURE_BANDS = 20
+#: Documents of a band that are compared with as many others in one step.
+BLOCK = 250
 
 #: Characters and darts that are hashed at a time; this bounds a worker's memory.
 _TOGETHER = 1 << 19
+_COLUMNS = 1 << 12  # shingles that texts of a block are compared by at a time
 #: Chance of at most k darts in a unit of weight and rank: Poisson with mean 1.
 _POISSON = np.cumsum([np.exp(-1) / float(np.prod(np.arange(1, k + 1))) for k in range(12)])
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
@@ -210,7 +216,11 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """
     sketches = stored(sketch(documents), "sketches")
     banded = sketches.select("node", F.explode("bands").alias("band")).distinct()
-    ends = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
+    shared = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    banded = stored(banded.join(shared, "band"), "banded")
+    met = F.struct(F.col("met"), F.col("node"))
+    ends = (banded.join(banded.groupBy("node").agg(F.sum("members").alias("met")), "node")
+            .groupBy("band").agg(F.min(met)["node"].alias("low"), F.max(met)["node"].alias("high")))
     found = banded.join(ends, "band").select("band", "node", F.explode(F.array("low", "high")).alias("end"))
     pairs = (found.where("node != end").select("band", F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b"))
              .groupBy("a", "b").agg(F.count_distinct("band").alias("bands")))
@@ -228,12 +238,77 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
             confirmed = _similar(doubtful, _texts_of(documents, sketches, doubtful))
             groups = connected(groups.toDF("a", "b").unionByName(confirmed))
 
+    # Up to three documents of a band have all been compared with each other by now.
+    blocks = stored(_blocks(banded.where("members > 3"), groups), "blocks")
+    if not blocks.isEmpty():
+        texts = _texts_of(documents, sketches, blocks.select(F.col("node").alias("a"), F.col("node").alias("b")))
+        confirmed = (blocks.join(texts, "node").groupBy("band", "x", "y")
+                     .applyInPandas(_links_in_block, "a long, b long").distinct())
+        groups = connected(groups.toDF("a", "b").unionByName(stored(confirmed, "confirmed")))
+
     named = sketches.select("doc_id", "node").join(groups, "node", "left").select(
         "doc_id", F.coalesce("root", "node").alias("root"))
     least = named.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     return named.join(least, "root").select("doc_id", "class_id")
 
 
+def _blocks(banded: DataFrame, groups: DataFrame) -> DataFrame:
+    """``band, x, y, node, root``: blocks x and y of a band's nodes, to be compared together.
+
+    Any two nodes of a band that are in different groups meet in one of them. The nodes of
+    the band's largest group have blocks of their own, which aren't compared with each other.
+    """
+    members = (banded.join(groups, "node", "left")
+               .select("band", "node", F.coalesce("root", "node").alias("root")))
+    sizes = (members.groupBy("band", "root").agg(F.count("*").alias("n"))
+             .groupBy("band").agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("all"))
+             .where(F.col("all") > F.col("main.n"))
+             .select("band", F.col("main.root").alias("main"), F.ceil(F.col("main.n") / BLOCK).alias("main_blocks"),
+                     F.ceil((F.col("all") - F.col("main.n")) / BLOCK).alias("blocks")))
+    in_main, order = F.col("root") == F.col("main"), F.xxhash64("band", "node")
+    block = F.when(in_main, F.col("blocks") + F.pmod(order, "main_blocks")).otherwise(F.pmod(order, "blocks"))
+    last = F.col("blocks") - 1 + F.when(in_main, 0).otherwise(F.col("main_blocks"))
+    return (members.join(sizes, "band")
+            .select("band", "node", "root", block.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other"))
+            .select("band", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "node", "root"))
+
+
+def shared_units(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The weight of each text, and the weight that each two of them share."""
+    parts = [weighted_shingles([t])[1] for t in texts]
+    weight = np.array([len(p) for p in parts])
+    rows = np.repeat(np.arange(len(texts)), weight)
+    _, unit, count = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+    place = np.cumsum(count > 1) - 1  # units of a single text are shared with none
+    common = count[unit] > 1
+    rows, unit = rows[common], place[unit[common]]
+    order = np.argsort(unit, kind="stable")
+    rows, unit = rows[order], unit[order]
+    shared = np.zeros((len(texts), len(texts)), np.float32)
+    for start in range(0, int(unit[-1]) + 1 if len(unit) else 0, _COLUMNS):
+        a, b = np.searchsorted(unit, [start, start + _COLUMNS])
+        has = np.zeros((len(texts), _COLUMNS), np.float32)
+        has[rows[a:b], unit[a:b] - start] = 1
+        shared += has @ has.T
+    return weight, shared
+
+
+def _links_in_block(block):
+    """Links ``a, b`` that connect the block's nodes as all similar pairs of different groups do."""
+    import pandas as pd
+
+    nodes, roots = block["node"].to_numpy(), block["root"].to_numpy()
+    weight, shared = shared_units(block["text"].tolist())
+    similar = shared / np.maximum(1, weight[:, None] + weight - shared) >= SIMILARITY
+    a, b = np.nonzero(similar & (roots[:, None] != roots))
+    least, before = np.arange(len(nodes)), None
+    while not np.array_equal(least, before):
+        before = least.copy()
+        np.minimum.at(least, a, before[b])
+    linked = least != np.arange(len(nodes))
+    return pd.DataFrame({"a": nodes[linked], "b": nodes[least[linked]]})
+
+
 def _texts_of(documents: DataFrame, sketches: DataFrame, pairs: DataFrame) -> DataFrame:
     """``node, text``: one text for each node of the pairs."""
     nodes = pairs.select("a").union(pairs.select("b")).distinct().toDF("node")
