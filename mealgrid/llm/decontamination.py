@@ -3,16 +3,12 @@
 Only windows as long as an item are compared with it. A window that is similar enough to
 an item must hold one of a few of the item's word shingles (all but a share of
 ``1 - SIMILARITY`` of them could be missing), so windows are laid where documents have such
-an anchor. Each window gets a SimHash of its words. Items within ``RADIUS`` bits are found
-through blocks of the fingerprint: of ``BLOCKS`` blocks at least one differs in no more
-than ``RADIUS // BLOCKS`` bits, and the items are indexed under all such variants of their
-blocks. Those pairs are compared exactly, by the counts of their word shingles.
+an anchor, and each is compared with the anchor's items exactly, by the counts of their
+word shingles.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +16,7 @@ from mealgrid.llm.cluster import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Windows of 15 or more words with this similarity differ in 7 bits on average or fewer.
-RADIUS = 11
-BLOCKS = 4
-BLOCK_BITS = 64 // BLOCKS
-#: Anchors are sent to all tasks up to this number, of 24 bytes each; beyond it, both sides
+#: Anchors are sent to all tasks up to this number, of 32 bytes each; beyond it, both sides
 #: are shuffled.
 BROADCAST_ANCHORS = 500_000
 
@@ -42,15 +34,6 @@ def shingles_of(words: Column) -> Column:
         w, *(F.get(words, i + k) for k in range(1, SHINGLE_WORDS))))
 
 
-def simhash(words: Column) -> Column:
-    """64 bits, each set if most of the words' hashes have it set."""
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    bits = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.aggregate(
-        hashes, F.lit(0), lambda n, h: n + F.getbit(h, bit)) * 2 > F.size(words))
-    return F.aggregate(bits, F.lit(0).cast("long"), lambda value, bit: F.shiftleft(value, 1).bitwiseOR(
-        bit.cast("long")))
-
-
 def similarity(a: Column, b: Column) -> Column:
     """Weighted Jaccard similarity of two lists of shingles, by how often each occurs."""
     def count(shingles: Column, x: Column) -> Column:
@@ -61,25 +44,17 @@ def similarity(a: Column, b: Column) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
-def _blocks(fingerprint: Column) -> Column:
-    """Structs of each block's number and value."""
-    mask = (1 << BLOCK_BITS) - 1
-    return F.array(*(F.struct(F.lit(k).alias("block"), F.shiftrightunsigned(fingerprint, k * BLOCK_BITS)
-                              .bitwiseAND(F.lit(mask)).alias("value")) for k in range(BLOCKS)))
-
-
 def index_items(benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The items with words, shingles and fingerprint, and the anchors that lead to them."""
+    """The items with words and shingles, and the anchors that lead to them."""
     words = benchmark.select("item_id", words_of(F.col("text")).alias("words")).distinct()
     items = stored(words.where(F.size("words") >= SHINGLE_WORDS)
                    .withColumn("item_key", F.xxhash64("item_id", "words"))
-                   .withColumn("shingles", shingles_of(F.col("words")))
-                   .withColumn("fingerprint", simhash(F.col("words"))), "items")
+                   .withColumn("shingles", shingles_of(F.col("words"))), "items")
     needed = F.floor((1 - SIMILARITY) * F.size("shingles") + 1e-9).cast("int") + 1
     placed = F.transform("shingles", lambda s, i: F.struct(s.alias("shingle"), i.alias("place")))
-    anchors = items.select(F.explode(F.slice(F.array_sort(placed), F.lit(1), needed)).alias("a"),
+    anchors = items.select("item_key", F.explode(F.slice(F.array_sort(placed), F.lit(1), needed)).alias("a"),
                            F.size("words").alias("size"))
-    return items, stored(anchors.select("a.shingle", "a.place", "size").distinct(), "anchors")
+    return items, stored(anchors.select("item_key", "a.shingle", "a.place", "size").distinct(), "anchors")
 
 
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -98,20 +73,10 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataF
     placed = texts.select("doc_id", "words", F.posexplode(shingles_of(F.col("words"))).alias("at", "shingle"))
     start = F.greatest(F.col("at") - F.col("place"), F.lit(0))
     windows = (placed.join(anchors, "shingle")
-               .select("doc_id", start.alias("start"), F.slice("words", start + 1, F.col("size")).alias("window"))
+               .select("doc_id", "item_key", start.alias("start"), F.slice("words", start + 1, F.col("size")).alias("window"))
                .distinct()
-               .withColumn("print", simhash(F.col("window")))
                .withColumn("shingles", shingles_of(F.col("window"))))
-
-    flips = [sum(1 << bit for bit in bits) for n in range(RADIUS // BLOCKS + 1)
-             for bits in combinations(range(BLOCK_BITS), n)]
-    index = (items.select("item_key", "fingerprint", F.inline(_blocks(F.col("fingerprint"))))
-             .withColumn("value", F.explode(F.transform(F.lit(flips), lambda f: F.col("value").bitwiseXOR(
-                 f.cast("long"))))))
-    pairs = windows.select("*", F.inline(_blocks(F.col("print")))).join(index, ["block", "value"])
-    near = (pairs.where(F.bit_count(F.col("print").bitwiseXOR(F.col("fingerprint"))) <= RADIUS)
-            .drop("fingerprint", "block", "value").distinct())
-    return (near.join(items.select("item_key", "item_id", F.col("shingles").alias("item_shingles")), "item_key")
+    return (windows.join(items.select("item_key", "item_id", F.col("shingles").alias("item_shingles")), "item_key")
             .withColumn("similarity", similarity(F.col("shingles"), F.col("item_shingles")))
             .where(F.col("similarity") >= SIMILARITY)
             .groupBy("doc_id", "item_id")
