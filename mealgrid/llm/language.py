@@ -37,10 +37,11 @@ def sample_languages(labelled: DataFrame) -> tuple[tuple[str, str], ...]:
     """Pairs of a language and its sample, from rows with ``text`` and ``lang``.
 
     The sample joins the starts of up to ``SAMPLE_TEXTS`` texts, picked by a hash of the
-    text from all of them. Rows with a null or without a letter are left out.
+    text from all of them. Copies count once. Rows with a null or without a letter are left out.
     """
     texts = (labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-             .select("lang", F.xxhash64("text").alias("order"), F.substring("text", 1, TEXT_CHARS).alias("part")))
+             .select("lang", F.xxhash64("text").alias("order"), F.substring("text", 1, TEXT_CHARS).alias("part"))
+             .distinct())
     picked = texts.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("order", "part")))
     rows = (picked.where(F.col("n") <= SAMPLE_TEXTS).groupBy("lang")
             .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("n", "part"))),
