@@ -15,6 +15,9 @@ from mealgrid.session import new_run_folder, write_and_read
 #: Rows of a few numbers each that are sent to all tasks at most: some 50 MB.
 BROADCAST_ROWS = 1_000_000
 
+#: Tasks that a list of files is dealt to at most; beyond it each reads several.
+MOST_READERS = 10_000
+
 #: Whole texts that a Python worker gets at a time.
 BATCH_TEXTS = 1000
 
@@ -38,6 +41,11 @@ def sent_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
+def reading_tasks(files: DataFrame) -> int:
+    """Tasks that read the files of a stored list: one for each, up to ``MOST_READERS``."""
+    return max(1, min(files.count(), MOST_READERS))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Let Python workers import this package, so that they keep models between tasks."""
     context = spark.sparkContext

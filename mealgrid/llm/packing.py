@@ -49,8 +49,8 @@ def cut_documents(documents: DataFrame, tokenizer: str, end_id: int = 0,
         encoder = text_encoder(tokenizer)
         for batch in batches:
             rows, found = [], []
-            for row, text in enumerate(batch.column("text")):
-                ids = encoder.encode(text.as_py()) + end
+            for row, encoded in enumerate(encoder.encode_all(text.as_py() for text in batch.column("text"))):
+                ids = encoded + end
                 for piece, at in enumerate(range(0, len(ids), width)):
                     part = ids[at:at + width]
                     rows.append(row)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealgrid.llm import (
+    centroids,
     decontamination,
     language,
     licences,
@@ -15,6 +16,7 @@ from mealgrid.llm import (
     token_files,
     url_filter,
     web_archives,
+    windows,
 )
 from mealgrid.llm.tokenizing import tokenizer_path
 from mealgrid.sources.tables import table_path
@@ -93,3 +95,16 @@ def judged_urls(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block the URLs of all pages."""
     judged = url_filter.judge_urls(_table(spark, root, "pages").select("page_id", "url"), SITE_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster all embeddings around 8 centroids; each row tells its centroid's digest."""
+    clustered = centroids.cluster_vectors(_table(spark, root, "embeddings"))
+    listed = F.array_join(F.transform("centroid", lambda x: x.cast("string")), ",")
+    return clustered.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                            F.sha2(listed, 256).alias("centroid_sha256"))
+
+
+def cut_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Lay all documents end to end and cut them into sequences of 2048 tokens."""
+    return windows.cut_into_sequences(_table(spark, root, "documents"), tokenizer_path("word_bpe_49k.json"))

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mealgrid.llm.cluster import shared_file, ship_package, stored
+from mealgrid.llm.cluster import reading_tasks, shared_file, ship_package, stored
 from mealgrid.llm.tokenizing import text_encoder
 from mealgrid.session import new_run_folder
 
@@ -186,8 +186,9 @@ def write_token_files(documents: DataFrame, tokenizer: str, end_id: int) -> Data
         kinds = [pa.string(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
         size = 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
-                held.append(encoder.encode(text.as_py()) + end)
+            texts = encoder.encode_all(text.as_py() for text in batch.column("text"))
+            for doc_id, ids in zip(batch.column("doc_id"), texts, strict=True):
+                held.append(ids + end)
                 doc_ids.append(doc_id.as_py())
                 size += len(held[-1]) // 4
                 if size >= FILE_IDS:
@@ -231,6 +232,7 @@ def read_documents(files: DataFrame, keep_ids: bool = False) -> DataFrame:
                     columns["ids"] = pa.array([bytes(x) for x in parts], pa.binary())
                 yield pa.RecordBatch.from_pydict(columns)
 
-    spread = files.select("path", "start").repartition(F.col("path"))
+    # Adaptive execution would merge so few names into one task; it leaves a stated number alone.
+    spread = files.select("path", "start").repartition(reading_tasks(files), "path")
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long"
                              + ", ids binary" * keep_ids)

@@ -12,14 +12,18 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
+
 MEMO_PIECES = 900_000
 #: Longer pieces (encoded data, texts without spaces) are encoded but not kept.
 MEMO_CHARS = 48
 #: Characters whose pieces are held as Python strings at a time.
 BLOCK_CHARS = 500_000
+#: New pieces that go to the tokenizer in one text.
+JOINED_PIECES = 200
 
 _PIECE = re.compile(r"\s*\S+|\s+")
 _GAP = re.compile(r"\S(?=\s)")
@@ -42,15 +46,19 @@ def _blocks(text: str) -> Iterator[str]:
 
 
 class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
+    """Encodes texts to little-endian unsigned 32-bit ids, as the tokenizer alone would."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self._memo: dict[str, bytes] = {}
+        # A text is taken apart at such tokens before anything else happens to it, so
+        # pieces between them are encoded as if each were alone.
+        self._separator = next(
+            ((number, token.content) for number, token in self._tokenizer.get_added_tokens_decoder().items()
+             if not (token.lstrip or token.rstrip or token.single_word or token.normalized)), None)
 
     @property
     def vocabulary_size(self) -> int:
@@ -60,29 +68,55 @@ class TextEncoder:
         for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
             yield array("I", found.ids).tobytes()
 
-    def _encode_block(self, text: str) -> bytes:
-        memo, pieces = self._memo, _PIECE.findall(text)
-        found = list(map(memo.get, pieces))
-        if None not in found:
-            return b"".join(found)
-        new = list({p for p, ids in zip(pieces, found, strict=True) if ids is None})
-        memo.update(zip(new, self._ids(new), strict=True))
-        joined = b"".join(map(memo.__getitem__, pieces))
+    def _ids_of_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        for at in range(0, len(pieces), JOINED_PIECES):
+            part = pieces[at:at + JOINED_PIECES]
+            if self._separator:
+                number, token = self._separator
+                ids = next(self._ids([token.join(part)]))
+                cuts = (4 * np.flatnonzero(np.frombuffer(ids, np.uint32) == number)).tolist()
+                if len(cuts) == len(part) - 1:  # else a piece holds the token itself
+                    yield from map(ids.__getitem__, map(slice, [0, *(c + 4 for c in cuts)], [*cuts, len(ids)]))
+                    continue
+            yield from self._ids(part)
+
+    def _encode_blocks(self, blocks: list[str]) -> list[bytes]:
+        memo, pieces = self._memo, list(map(_PIECE.findall, blocks))
+        new = list(set().union(*pieces).difference(memo))
+        memo.update(zip(new, self._ids_of_pieces(new), strict=True))
+        encoded = [b"".join(map(memo.__getitem__, p)) for p in pieces]
         for piece in new:
             if len(piece) > MEMO_CHARS:
                 del memo[piece]
         if len(memo) > MEMO_PIECES:  # frequent words were met first: keep those
             for piece in list(memo)[MEMO_PIECES // 2:]:
                 del memo[piece]
-        return joined
+        return encoded
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Each text's ids as bytes; null counts as the empty text.
+
+        Texts are encoded together up to ``BLOCK_CHARS``, so their new words reach the
+        tokenizer in few calls.
+        """
+        waiting: list[str] = []
+        chars = 0
+        for text in texts:
+            text = text or ""
+            if chars + len(text) > BLOCK_CHARS or _UNSURE.search(text):
+                yield from self._encode_blocks(waiting)
+                waiting, chars = [], 0
+            if _UNSURE.search(text):
+                yield from self._ids([text])
+            elif len(text) > BLOCK_CHARS:
+                yield b"".join([self._encode_blocks([block])[0] for block in _blocks(text)])
+            else:
+                waiting.append(text)
+                chars += len(text)
+        yield from self._encode_blocks(waiting)
 
     def encode(self, text: str | None) -> bytes:
-        """The text's ids as bytes; null counts as the empty text."""
-        if not text:
-            return b""
-        if _UNSURE.search(text):
-            return next(self._ids([text]))
-        return b"".join([self._encode_block(block) for block in _blocks(text)])
+        return next(self.encode_all([text]))
 
 
 @lru_cache(maxsize=4)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mealgrid.llm.cluster import shared_file, ship_package, stored
+from mealgrid.llm.cluster import reading_tasks, shared_file, ship_package, stored
 from mealgrid.session import new_run_folder
 
 #: An archive is closed at this many bytes of payload or records.
@@ -163,7 +163,8 @@ def normalise_archives(archives: DataFrame) -> DataFrame:
                         offset += len(member)
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    spread = archives.repartition(F.col("archive"))
+    archives = stored(archives, "archives")
+    spread = archives.repartition(reading_tasks(archives), "archive")
     return stored(spread.mapInArrow(rewrite, "archive string, offset long, length long, record_id string"), "index")
 
 
@@ -190,7 +191,8 @@ def read_archives(index: DataFrame, keep_payload: bool = False) -> DataFrame:
                         rows.append(_row(headers, block, keep_payload))
                 yield pa.RecordBatch.from_pylist(rows, schema).select(schema.names[:5 + keep_payload])
 
-    members = index.groupBy("archive").agg(F.array_sort(F.collect_list(F.struct("offset", "length"))).alias("members"))
+    dealt = index.repartition(reading_tasks(index.select("archive").distinct()), "archive")
+    members = dealt.groupBy("archive").agg(F.array_sort(F.collect_list(F.struct("offset", "length"))).alias("members"))
     return members.mapInArrow(read, "page_id long, payload_bytes long, payload_digest string, record_type string, "
                               "refers_to long" + ", payload binary" * keep_payload)
 

@@ -21,7 +21,6 @@ def test_ids_are_those_of_the_whole_text(name):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(tokenizer_path(name))
-    plain.encode_special_tokens = True
     encoder = text_encoder(tokenizer_path(name))
     for text in [*ODD_TEXTS, *ODD_TEXTS]:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
