@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealgrid.operators import (
-    analytics, approx, imputation, keys, lookup, profiles, quality, views,
+    analytics, approx, habits, imputation, keys, lookup, profiles, quality, recommend, views,
 )
 from mealgrid.operators.entries import distinct_entries
 from mealgrid import schemas
 from mealgrid.plans import (
-    catalog_load, dashboard, entry_changes, food_changes, profile_changes, replay, views_refresh,
+    batches, catalog_cleanup, catalog_load, dashboard, entry_changes, food_changes, profile_changes, replay,
+    standing_intake, views_refresh,
 )
 from mealgrid.session import new_run_folder
 from mealgrid.sources import food_files, sinks
@@ -106,6 +107,27 @@ def run_late_logging_report(spark: SparkSession, root: str) -> DataFrame:
     return analytics.late_logging_report(_t(spark, root, "consumption"))
 
 
+def run_logging_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return habits.logging_streaks(_t(spark, root, "consumption"))
+
+
+def run_monthly_food_trends(spark: SparkSession, root: str) -> DataFrame:
+    return habits.monthly_food_trends(_t(spark, root, "consumption"), _t(spark, root, "food_items"))
+
+
+def run_signup_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return habits.signup_cohort_retention(_t(spark, root, "users"), _t(spark, root, "consumption"))
+
+
+def run_target_change_results(spark: SparkSession, root: str) -> DataFrame:
+    return habits.target_change_results(_t(spark, root, "user_profile_changes"),
+                                        _t(spark, root, "consumption"))
+
+
+def run_food_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return recommend.food_recommendations(_t(spark, root, "consumption"), _t(spark, root, "food_items"))
+
+
 # Profiles ------------------------------------------------------------------
 
 def run_normalize_body_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -359,6 +381,50 @@ def run_food_catalog_load(spark: SparkSession, root: str, standing_folder: str |
     return _catalog_run(spark, root, "food_catalog_load", False, standing_folder, load_id)
 
 
+def run_catalog_reload_on_empty_log(spark: SparkSession, root: str) -> DataFrame:
+    """Set up the catalog of a site that hasn't opened, so nothing is in its log."""
+    rows = spark.read.schema(schemas.struct_of("food_file_rows")).parquet(table_path(root, "opening_food_rows"))
+    folder = new_run_folder(spark, "catalog_reload_on_empty_log")
+    etl = sinks.write_parquet(catalog_load.clean_catalog_rows(food_files.aliased_rows(rows), DEFAULT_NOW),
+                              folder + "/etl")
+    nothing = {name: spark.createDataFrame([], schemas.struct_of(name)) for name in ("consumption", "food_items")}
+    catalog, check = catalog_load.catalog_reload(etl, nothing["consumption"], nothing["food_items"])
+    sinks.write_report(spark, folder + "/report", raw_rows=rows.count(), clean_rows=check.rows,
+                       refused=check.refused, reason=check.reason)
+    return catalog if check.refused else sinks.write_parquet(catalog, folder + "/food_items")
+
+
+def run_merge_duplicate_foods(spark: SparkSession, root: str) -> DataFrame:
+    """Merge foods with like names; write the new catalog and the log that names the kept foods."""
+    foods, log = _t(spark, root, "food_items"), _t(spark, root, "consumption")
+    folder = new_run_folder(spark, "merge_duplicate_foods")
+    merged = sinks.write_parquet(
+        catalog_cleanup.merge_duplicate_foods(catalog_cleanup.duplicate_foods(foods), log), folder + "/merged")
+    catalog, new_log = catalog_cleanup.without_duplicates(foods, log, merged)
+    sinks.write_parquet(catalog, folder + "/food_items")
+    sinks.write_parquet(new_log, folder + "/consumption")
+    return merged
+
+
+def load_food_csvs(spark: SparkSession, folders: list[str], food_items: DataFrame,
+                   standing_folder: str | None = None, load_id: str | None = None,
+                   now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Load all food CSV files under some folders into the catalog, all or nothing.
+
+    Returns the rows appended to ``food_items``, none when the load is refused; the report
+    beside them says why. ``standing_folder`` and ``load_id`` are those of
+    ``run_food_catalog_load``.
+    """
+    folder = new_run_folder(spark, "csv_catalog_load")
+    raw = sinks.write_parquet(food_files.read_food_csvs(spark, folders), folder + "/raw")
+    food_files.warn_missing_files(food_files.food_file_scan(("csv", raw)))
+    etl = sinks.write_parquet(catalog_load.clean_catalog_rows(raw, now), folder + "/etl")
+    rows, check = catalog_load.append_load(etl, food_items, standing_folder or folder, load_id or "first")
+    sinks.write_report(spark, folder + "/report", raw_rows=raw.count(), clean_rows=check.rows,
+                       refused=check.refused, reason=check.reason)
+    return rows
+
+
 # Entry requests ------------------------------------------------------------
 
 def run_scale_portions(spark: SparkSession, root: str) -> DataFrame:
@@ -410,16 +476,9 @@ def run_entry_request_batch(spark: SparkSession, root: str) -> DataFrame:
     written once and the new log is built from the written outcomes, so a rerun
     after a stop writes the same table.
     """
-    folder = new_run_folder(spark, "entry_request_batch")
-    consumption = _t(spark, root, "consumption")
-    results = sinks.write_parquet(
-        entry_changes.entry_request_results(_t(spark, root, "entry_requests"), consumption,
-                                            _t(spark, root, "food_items"), _t(spark, root, "users")),
-        folder + "/results")
-    sinks.write_parquet(results.where("status = 'rejected'").select("request_seq", "op", "reason"),
-                        folder + "/rejected")
-    return sinks.write_parquet(entry_changes.apply_entry_results(consumption, results),
-                               folder + "/consumption")
+    tables = _tables(spark, root, ["consumption", "food_items", "users"])
+    changed, _ = batches.entry_batch(_t(spark, root, "entry_requests"), tables, new_run_folder(spark, "entry_request_batch"))
+    return changed["consumption"]
 
 
 # Catalog requests ----------------------------------------------------------
@@ -472,14 +531,9 @@ def run_delete_foods(spark: SparkSession, root: str) -> DataFrame:
 
 def run_food_request_batch(spark: SparkSession, root: str) -> DataFrame:
     """Whole catalog change job: write the new catalog and every rejection."""
-    folder = new_run_folder(spark, "food_request_batch")
-    catalog, results = food_changes.food_request_batch(
-        _t(spark, root, "food_requests"), _t(spark, root, "food_items"),
-        _t(spark, root, "consumption"))
-    sinks.write_parquet(results, folder + "/results")
-    sinks.write_parquet(spark.read.parquet(folder + "/results").where("status = 'rejected'"),
-                        folder + "/rejected")
-    return sinks.write_parquet(catalog, folder + "/food_items")
+    tables = _tables(spark, root, ["food_items", "consumption"])
+    changed, _ = batches.food_batch(_t(spark, root, "food_requests"), tables, new_run_folder(spark, "food_request_batch"))
+    return changed["food_items"]
 
 
 # Profile requests ----------------------------------------------------------
@@ -509,18 +563,10 @@ def _edit_job(spark: SparkSession, root: str, job: str, op: str) -> DataFrame:
          else F.col(c)).alias(c) for c in schemas.columns_of("users")])
     sinks.write_parquet(new_users, folder + "/users")
     audit = profile_changes.profile_change_audit(requests.where(F.col("op") == op), users)
-    _append_audit(audit, _t(spark, root, "user_profile_changes"), folder)
+    batches.append_audit(audit, _t(spark, root, "user_profile_changes"), folder)
     return result
 
 
-def _append_audit(audit: DataFrame, changes: DataFrame, folder: str) -> DataFrame:
-    """Write new audit rows in the audit table's form, with ids above all stored ones."""
-    numbered = keys.global_positions(audit, [F.col("request_seq").asc()], "change_id",
-                                     keys.high_water_mark(changes, "change_id"))
-    return sinks.write_parquet(numbered.select(*schemas.columns_of("user_profile_changes")),
-                               folder + "/user_profile_changes_appended")
-
-
 def run_update_own_profiles(spark: SparkSession, root: str) -> DataFrame:
     return _edit_job(spark, root, "update_own_profiles", "update_own")
 
@@ -540,7 +586,7 @@ def run_profile_change_audit(spark: SparkSession, root: str) -> DataFrame:
                                                  _t(spark, root, "users"))
     folder = new_run_folder(spark, "profile_change_audit")
     written = sinks.write_parquet(audit, folder + "/audit")
-    _append_audit(written, changes, folder)
+    batches.append_audit(written, changes, folder)
     return written
 
 
@@ -564,22 +610,20 @@ def run_delete_users(spark: SparkSession, root: str) -> DataFrame:
 
 def run_profile_request_batch(spark: SparkSession, root: str) -> DataFrame:
     """Whole profile change job: new users, audit rows, cascades and rejections."""
-    t = _tables(spark, root, ["profile_requests", "users", "consumption", "food_items",
-                              "user_profile_changes"])
-    folder = new_run_folder(spark, "profile_request_batch")
-    new_users, results, audit = profile_changes.profile_request_batch(t["profile_requests"],
-                                                                      t["users"])
-    results = sinks.write_parquet(results, folder + "/results")
-    sinks.write_parquet(results.where("status = 'rejected'"), folder + "/rejected")
-    appended = _append_audit(audit, t["user_profile_changes"], folder)
-    gone = results.where("status = 'accepted' AND op = 'delete'").select("user_id")
-    # The new audit rows take part in the cascade: their editors may be among the deleted.
-    new_log, foods, changes = profile_changes.cascade_user_deletes(
-        gone, t["consumption"], t["food_items"], t["user_profile_changes"].unionByName(appended))
-    sinks.write_parquet(new_log, folder + "/consumption")
-    sinks.write_parquet(foods, folder + "/food_items")
-    sinks.write_parquet(changes, folder + "/user_profile_changes")
-    return sinks.write_parquet(new_users, folder + "/users")
+    changed, _ = batches.profile_batch(_t(spark, root, "profile_requests"), _tables(spark, root, QUALITY_TABLES),
+                                       new_run_folder(spark, "profile_request_batch"))
+    return changed["users"]
+
+
+def run_standing_tables_intake(spark: SparkSession, root: str, standing_folder: str | None = None) -> DataFrame:
+    """Apply all requests quarter by quarter to the tables kept in ``standing_folder``.
+
+    Without one the run starts from the given tables in a folder of its own.
+    """
+    names = ["profile_requests", "food_requests", "entry_requests"]
+    return standing_intake.standing_tables_intake(
+        spark, standing_folder or new_run_folder(spark, "standing_tables"),
+        {name: table_path(root, name) for name in QUALITY_TABLES}, _tables(spark, root, names))
 
 
 # Approximate reports and imputation -----------------------------------------
@@ -634,6 +678,12 @@ def run_user_dashboard_bundle(spark: SparkSession, root: str) -> DataFrame:
                                            _t(spark, root, "food_items"))
 
 
+def run_dashboard_for_user(spark: SparkSession, root: str, user_id: int = 7) -> DataFrame:
+    """The dashboard page of one user, by default the heaviest logger."""
+    return dashboard.dashboard_for_user(_t(spark, root, "consumption"), _t(spark, root, "users"),
+                                        _t(spark, root, "food_items"), user_id)
+
+
 def run_sequential_request_replay(spark: SparkSession, root: str) -> DataFrame:
     """Replay entry requests in order; write the final log and return every outcome."""
     folder = new_run_folder(spark, "sequential_request_replay")

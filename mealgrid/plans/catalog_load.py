@@ -59,7 +59,11 @@ def dedup_keep_first(cleaned: DataFrame) -> DataFrame:
 def catalog_etl_rows(first_layout: DataFrame, second_layout: DataFrame,
                      now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Clean catalog rows without ids, keeping their source position."""
-    aliased = aliased_rows(first_layout, second_layout)
+    return clean_catalog_rows(aliased_rows(first_layout, second_layout), now)
+
+
+def clean_catalog_rows(aliased: DataFrame, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Catalog rows of raw text cells under the canonical column names."""
     parsed = clean_food_names(aliased).select(
         *POSITION, "food_name", *[parse_decimal(F.col(c)).alias(c) for c in NUMERIC])
     return dedup_keep_first(parsed).withColumn("created_at", F.lit(now).cast("timestamp_ntz"))

@@ -59,6 +59,13 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(hadoop_path) and files.getFileStatus(hadoop_path).isDirectory()
 
 
+def path_within_files(spark: SparkSession, path: str) -> str:
+    """A path as its file system spells it, without scheme and host."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.makeQualified(hadoop_path).toUri().getPath()
+
+
 def write_and_read(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet and return the table read back (lineage cut)."""
     df.write.mode(mode).parquet(path)

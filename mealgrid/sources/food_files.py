@@ -10,11 +10,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from mealgrid.operators.keys import global_positions
+from mealgrid.sources.csv_records import read_csv_records
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +34,7 @@ POSITION = ["source_file", "line_no"]
 
 # Group files of one drop: FOOD-DATA-GROUP1.csv .. FOOD-DATA-GROUP5.csv.
 GROUP_NUMBERS = [1, 2, 3, 4, 5]
+GROUP_FILES = "FOOD-DATA-GROUP[1-5].csv"
 _GROUP_FILE = r"(?:^|/)FOOD-DATA-GROUP([1-5])\.csv$"
 
 
@@ -67,27 +67,27 @@ def aliased_rows(*layouts: DataFrame) -> DataFrame:
     return union_food_files(*[resolve_header_aliases(layout) for layout in layouts])
 
 
-def read_food_csvs(spark: SparkSession, paths: list[str], multi_line: bool = False) -> DataFrame:
-    """Read CSV files of one header layout as text, keeping each row's position.
+def read_food_csvs(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Read the group files of all folders under the canonical column names, as raw text.
 
-    ``line_no`` is the 1-based line of the row in its file (the header is line
-    1); it assumes one line per record, unless ``multi_line`` is set, in which
-    case it is the record's ordinal plus one.
+    Each file's own header says which column is which, whatever their order and case.
+    ``source_file`` is the path within the folder, ``line_no`` the record's number (the header
+    is 1). Files with other names are left alone.
     """
-    header = spark.read.option("header", True).option("escape", '"').csv(paths[0]).columns
-    schema = StructType([StructField(c, StringType()) for c in header])
-    rows = (spark.read.schema(schema).option("header", True).option("escape", '"')
-            .option("multiLine", multi_line).csv(paths)
-            .withColumn("source_file", F.col("_metadata.file_path"))
-            .withColumn("_block", F.col("_metadata.file_block_start"))
-            .withColumn("_seq", F.monotonically_increasing_id()))
-    # Positions in (file, block, row) order, numbered without sending a whole
-    # file to one task; each file's first data row is line 2.
-    ranked = global_positions(rows, [F.col("source_file"), F.col("_block"), F.col("_seq")], "_pos")
-    first = ranked.groupBy("source_file").agg(F.min("_pos").alias("_first"))
-    return (ranked.join(first, "source_file")
-            .withColumn("line_no", (F.col("_pos") - F.col("_first") + 2).cast("long"))
-            .drop("_block", "_seq", "_pos", "_first"))
+    records = None
+    for folder in folders:
+        found = read_csv_records(spark, folder, GROUP_FILES)
+        records = found if records is None else records.unionByName(found)
+    headers = records.where("record_no = 1").select(
+        "folder", "source_file", F.transform("cells", lambda c: F.lower(F.trim(c))).alias("header"))
+
+    def cell(aliases: list[str]) -> Column:
+        places = [F.nullif(F.array_position("header", F.lit(a)), F.lit(0)) for a in aliases]
+        return F.get("cells", F.coalesce(*places).cast("int") - 1)
+
+    return (records.where("record_no > 1").join(headers, ["folder", "source_file"])
+            .select("source_file", F.col("record_no").alias("line_no"),
+                    *[cell(aliases).alias(name) for name, aliases in HEADER_ALIASES.items()]))
 
 
 def food_file_scan(*layouts: tuple[str, DataFrame]) -> DataFrame:
