@@ -9,40 +9,34 @@ sequences whose lengths are powers of two.
 
 from __future__ import annotations
 
-import zlib
-from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mealgrid.llm.cluster import sent_if_small, ship_package, stored
+from mealgrid.llm.cluster import send_small_batches, sent_if_small, ship_package, stored
 from mealgrid.llm.tokenizing import text_encoder
 
 CAPACITY = 2048
 
-_ENCODED = "doc_id long, part int, before long, size long, ids binary"
-_PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
-           "sequence_id long, offset long")
-
 
 def encode_documents(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """Token ids of each document, and how many ids its partition has before it.
+    """``doc_id, part, before, size, ids``: token ids, and how many the partition has before them.
 
-    ``ids`` has 2 bytes an id where the whole vocabulary fits, else 4, lowest byte first.
+    ``ids`` are unsigned 32-bit numbers, lowest byte first.
     """
     ship_package(documents.sparkSession)
+    send_small_batches(documents.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, before = text_encoder(tokenizer), TaskContext.get().partitionId(), 0
-        end, kind = np.array([end_id], "<u4").tobytes(), id_type(encoder.vocabulary_size)
+        end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            texts = encoder.encode_all(text.as_py() for text in batch.column("text"))
-            ids = [np.frombuffer(found + end, "<u4").astype(kind).tobytes() for found in texts]
-            sizes = np.array([len(x) for x in ids], np.int64) // kind.itemsize
+            ids = [found + end for found in encoder.encode_all(text.as_py() for text in batch.column("text"))]
+            sizes = np.array([len(x) for x in ids], np.int64) // 4
             ends = before + np.cumsum(sizes)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "part": pa.array(np.full(len(ids), part, np.int32)),
@@ -50,11 +44,7 @@ def encode_documents(documents: DataFrame, tokenizer: str, end_id: int) -> DataF
             before = int(ends[-1]) if len(ends) else before
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return texts.mapInArrow(encode, _ENCODED)
-
-
-def id_type(vocabulary_size: int) -> np.dtype:
-    return np.dtype("<u2" if vocabulary_size <= 1 << 16 else "<u4")
+    return texts.mapInArrow(encode, "doc_id long, part int, before long, size long, ids binary")
 
 
 def sequence_starts_of_rest(total: int, capacity: int = CAPACITY) -> list[int]:
@@ -67,23 +57,13 @@ def sequence_starts_of_rest(total: int, capacity: int = CAPACITY) -> list[int]:
     return starts
 
 
-def cut(first: int, size: int, rest: list[int], capacity: int = CAPACITY) -> Iterator[tuple[int, int, int, int]]:
-    """Pieces of a document whose first id is at ``first`` of the run.
-
-    Yields each piece's start in the document, length, sequence and offset there.
-    """
-    at, end = first, first + size
-    while at < end:
-        if at < rest[0]:
-            sequence = at // capacity
-            begin = sequence * capacity
-            until = begin + capacity
-        else:
-            nth = bisect_right(rest, at) - 1
-            sequence, begin, until = rest[0] // capacity + nth, rest[nth], rest[nth + 1]
-        until = min(until, end)
-        yield at - first, until - at, sequence, at - begin
-        at = until
+def cuts(first: Column, size: Column, rest: list[int], capacity: int = CAPACITY) -> Column:
+    """Places of the run where the pieces of a document begin, and where its last one ends."""
+    after, end = F.floor(first / capacity) + 1, F.least(first + size - 1, F.lit(rest[0]))
+    last = F.floor(end / capacity)
+    whole = F.when(after <= last, F.sequence(after * capacity, last * capacity, F.lit(capacity)))
+    short = F.filter(F.array(*map(F.lit, rest[1:])).cast("array<long>"), lambda at: (at > first) & (at < first + size))
+    return F.concat(F.array(first), F.coalesce(whole, F.array().cast("array<long>")), short, F.array(first + size))
 
 
 def cut_into_sequences(documents: DataFrame, tokenizer: str, end_id: int = 1,
@@ -104,25 +84,20 @@ def cut_into_sequences(documents: DataFrame, tokenizer: str, end_id: int = 1,
     total = parts.agg(F.sum("tokens")).first()[0] or 0
     rest = sequence_starts_of_rest(total, capacity)
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = id_type(text_encoder(tokenizer).vocabulary_size)
-        for batch in batches:
-            rows, found = [], []
-            firsts = np.add(batch.column("part_first"), batch.column("before")).tolist()
-            for row, (first, ids) in enumerate(zip(firsts, batch.column("ids"), strict=True)):
-                data = memoryview(np.frombuffer(ids.as_buffer(), kind).astype("<u4")).cast("B")
-                for start, length, sequence, offset in cut(first, len(data) // 4, rest, capacity):
-                    part = data[4 * start:4 * (start + length)]
-                    rows.append(row)
-                    found.append((start, length, zlib.crc32(part), len(data) // 4, sequence, offset,
-                                  bytes(part) if keep_ids else None))
-            *numbers, ids = zip(*found, strict=True) if found else [()] * 7
-            columns = [batch.column("doc_id").take(pa.array(rows, pa.int64())),
-                       *(pa.array(x, pa.int64()) for x in numbers)]
-            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-            if keep_ids:
-                columns, names = [*columns, pa.array(ids, pa.binary())], [*names, "ids"]
-            yield pa.RecordBatch.from_arrays(columns, names)
-
-    placed = encoded.join(sent_if_small(parts.drop("tokens")), "part").select("doc_id", "part_first", "before", "ids")
-    return placed.mapInArrow(pieces, _PIECES + ", ids binary" * keep_ids)
+    first, bounds = F.col("part_first") + F.col("before"), F.lit(rest).cast("array<long>")
+
+    def piece(at: Column, nth: Column) -> Column:
+        start, length = at - F.col("first"), F.get("cuts", nth + 1) - at
+        ids = F.substring("ids", (4 * start + 1).cast("int"), (4 * length).cast("int"))
+        # Sequences after the last whole one are looked up in their short list.
+        short = F.size(F.filter(bounds, lambda b: b <= at)) - 1
+        begin = F.when(short < 0, at - at % capacity).otherwise(F.get(bounds, short))
+        sequence = F.floor(F.least(at, F.lit(rest[0])) / capacity) + F.greatest(short, F.lit(0))
+        columns = [start.alias("start"), length.alias("length"), F.crc32(ids).alias("ids_crc32"),
+                   F.col("size").alias("doc_tokens"), sequence.alias("sequence_id"), (at - begin).alias("offset")]
+        return F.struct(*columns, *[ids.alias("ids")] * keep_ids)
+
+    return (encoded.join(sent_if_small(parts.drop("tokens")), "part").withColumn("first", first)
+            .withColumn("cuts", cuts(F.col("first"), F.col("size"), rest, capacity))
+            .select("doc_id", F.explode(F.transform(F.slice("cuts", 1, F.size("cuts") - 1), piece)).alias("piece"))
+            .select("doc_id", "piece.*"))
