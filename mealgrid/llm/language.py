@@ -91,8 +91,11 @@ class CrossParser:
         common = [int(c) for c in letters[np.argsort(-counts, kind="stable")] if chr(c).isalpha()]
         self._class = np.full(0x110000, _SPACE, np.uint8)
         self._class[[c for c in range(0x110000) if chr(c).isalpha()]] = _OTHER
-        for k, c in enumerate(common[:_PADDING - _SPACE - 1]):
-            self._class[c] = _SPACE + 1 + k
+        # The commonest letters have a class of their own. Further ones share these classes, so
+        # scripts of thousands of letters still match their sample in long phrases.
+        own = _PADDING - _SPACE - 1
+        for k, c in enumerate(common):
+            self._class[c] = _SPACE + 1 + k % own
         tables, self._roots, self.bits = [], [], []
         base = 0
         for _, text in samples:

@@ -165,8 +165,9 @@ def redact_secrets(documents: DataFrame, mark: str = "[SECRET]") -> DataFrame:
 
     clean = F.aggregate("secrets", start, step, lambda s: F.concat(
         s["done"], part(s["at"], F.length(text).cast("long"))))
-    found = find_secrets(documents)
+    # Other columns travel in one, so that none of them can clash with what is found.
+    found = find_secrets(documents.select("text", F.struct("*").alias("row")))
     redacted = found.withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(text))
-    if "n_chars" in documents.columns:
-        redacted = redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
-    return redacted.select(*documents.columns)
+    changed = {"text": text, "n_chars": F.coalesce(F.length("text").cast("long"), F.col("row")["n_chars"])
+               if "n_chars" in documents.columns else None}
+    return redacted.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in documents.columns])
