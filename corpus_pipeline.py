@@ -7,6 +7,7 @@ keeps, with the same columns; the last returns the place of each piece in the se
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mealgrid.llm import decontamination, language, near_duplicates, packing, secrets
 from mealgrid.llm.cluster import stored
@@ -16,8 +17,9 @@ from mealgrid.sources.tables import table_path
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts in no language that the labelled documents teach."""
-    judged = language.identify_languages(docs, docs.select("text", "lang"))
-    return language.in_known_language(judged).select(*docs.columns)
+    # Other columns travel in one, so that none of them can clash with the verdict.
+    judged = language.identify_languages(docs.select("text", F.struct("*").alias("row")), docs.select("text", "lang"))
+    return language.in_known_language(judged).select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
