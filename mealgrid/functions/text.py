@@ -16,6 +16,7 @@ _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 # One decimal number: optional sign, digits with an optional point, optional exponent.
 _NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+_INFINITE = r"^[+-]?(inf|infinity)$"
 
 
 def strip_unicode(text: Column) -> Column:
@@ -27,6 +28,12 @@ def is_missing_token(text: Column) -> Column:
     return text.isNull() | text.isin(MISSING_TOKENS)
 
 
+def holds_number(text: Column) -> Column:
+    """Whether a cell holds a number, however large; false for null."""
+    cell = strip_unicode(text)
+    return F.coalesce(cell.rlike(_NUMBER) | F.lower(cell).rlike(_INFINITE), F.lit(False))
+
+
 def parse_decimal(text: Column) -> Column:
     """Parse one number cell into ``decimal(10,2)``.
 
@@ -41,7 +48,7 @@ def parse_decimal(text: Column) -> Column:
     too_big_exact = exact.isNull()
     as_double = cell.try_cast("double")
     fits = F.round(exact, 2).try_cast("decimal(10,2)")
-    infinite = F.lower(cell).rlike(r"^[+-]?(inf|infinity)$")
+    infinite = F.lower(cell).rlike(_INFINITE)
     return (
         F.when(text.isNull(), F.lit(0).cast("decimal(10,2)"))
         .when(infinite, F.lit(None).cast("decimal(10,2)"))

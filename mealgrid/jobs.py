@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealgrid.operators import (
-    analytics, approx, habits, imputation, keys, lookup, profiles, quality, recommend, views,
+    analytics, approx, habits, imputation, keys, lookup, missing_nutrients, name_matches, profiles, quality,
+    recommend, views,
 )
 from mealgrid.operators.entries import distinct_entries
 from mealgrid import schemas
@@ -128,6 +129,10 @@ def run_food_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return recommend.food_recommendations(_t(spark, root, "consumption"), _t(spark, root, "food_items"))
 
 
+def run_foods_eaten_together(spark: SparkSession, root: str) -> DataFrame:
+    return habits.foods_eaten_together(_t(spark, root, "consumption"), _t(spark, root, "food_items"))
+
+
 # Profiles ------------------------------------------------------------------
 
 def run_normalize_body_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -325,6 +330,15 @@ def run_coerce_nutrients(spark: SparkSession, root: str) -> DataFrame:
     return catalog_load.coerce_nutrients(food_files.aliased_rows(*_layouts(spark, root)))
 
 
+def run_missing_nutrient_estimates(spark: SparkSession, root: str) -> DataFrame:
+    return missing_nutrients.missing_nutrient_estimates(food_files.aliased_rows(*_layouts(spark, root)))
+
+
+def run_probable_catalog_matches(spark: SparkSession, root: str) -> DataFrame:
+    names = catalog_load.clean_food_names(food_files.aliased_rows(*_layouts(spark, root))).select("food_name")
+    return name_matches.probable_catalog_matches(names, _t(spark, root, "food_items"))
+
+
 def run_dedup_keep_first(spark: SparkSession, root: str) -> DataFrame:
     aliased = food_files.aliased_rows(*_layouts(spark, root))
     cleaned = catalog_load.clean_food_names(aliased).select("source_file", "line_no", "food_name")
