@@ -7,32 +7,26 @@ been seen. A URL is judged by how much more likely one model finds it than the o
 each character. The limit between both verdicts is set on labelled URLs that the models
 have not seen.
 
-Counts lie in a table of fixed size under hashes of context and character, so the models
-take the same memory however many URLs they have learned from.
+Contexts are counted exactly by Spark, however many there are. Every run of ``ORDER + 1``
+characters gets its log-ratio once, and URLs add up those of their runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mealgrid.llm.cluster import ship_package
-from mealgrid.llm.near_duplicates import mix
+from mealgrid.llm.cluster import sent_if_small, stored
 
 ORDER = 5
-SLOTS = 1 << 20
 #: Weight of the shorter context's estimate, in observations.
 PRIOR = 2.0
 #: One in so many labelled URLs sets the limit and trains nothing.
 HELD_OUT = 5
 _STEP, _MOST = 0.01, 1000  # the limit is one of 2001 steps around 0
-_FIRST = 2  # a character before the first
+_BEFORE = "\n" * ORDER  # stands before the first character
 
 
 @dataclass(frozen=True)
@@ -66,61 +60,55 @@ def with_rule(urls: DataFrame, rules: list[Rule]) -> DataFrame:
     return urls.withColumn("rule", site).withColumn("verdict", verdict)
 
 
-def _slots(urls: list[str]) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]]:
-    """The row of each character, and for each order the slots of its context, without and with it."""
-    data = [np.frombuffer(u.encode("utf-8", "replace"), np.uint8) for u in urls]
-    padded = np.concatenate([np.full(ORDER, _FIRST, np.uint8)] + [
-        x for d in data for x in (d, np.full(ORDER, _FIRST, np.uint8))]).astype(np.uint64)
-    sizes = np.array([len(d) for d in data], np.int64)
-    starts = ORDER + np.cumsum(sizes + ORDER) - sizes - ORDER
-    rows = np.repeat(np.arange(len(urls)), sizes)
-    at = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(starts, sizes)
+def _with_runs(urls: DataFrame) -> DataFrame:
+    """``url_key`` and ``run`` of each character of ``url``: the character after ``ORDER`` others."""
+    chars = F.split(F.concat(F.lit(_BEFORE), "url"), "", -1)
+    runs = F.transform(F.sequence(F.lit(1), F.length("url")), lambda i: F.concat_ws("", F.slice(chars, i, ORDER + 1)))
+    return urls.where(F.length("url") > 0).select("*", F.explode(runs).alias("run"))
 
-    def orders() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        context = np.zeros(len(at), np.uint64)
-        for k in range(ORDER + 1):
-            if k:
-                context = mix(context * np.uint64(3) + padded[at - k] + np.uint64(k << 8))
-            char = mix(context * np.uint64(5) + padded[at] + np.uint64(1 << 16))
-            yield ((mix(context + np.uint64(1)) % np.uint64(SLOTS)).astype(np.int64),
-                   (char % np.uint64(SLOTS)).astype(np.int64))
 
-    return rows, orders()
+def count_runs(urls: DataFrame) -> DataFrame:
+    """How often each ``run`` occurs in allowed and blocked URLs; those without ``allowed`` count for neither."""
+    return _with_runs(urls).groupBy("run").agg(
+        F.count_if("allowed").alias("n1"), F.count_if(~F.col("allowed")).alias("n0"))
 
 
-def count_slots(urls: DataFrame, label: str) -> np.ndarray:
-    """Counts of all contexts and characters in ``url``, for ``label`` 0 and 1.
+def run_ratios(counts: DataFrame) -> DataFrame:
+    """``run, ratio``: log P(last character | label 1, those before) - log P(... | label 0).
 
-    Tasks add up their URLs; at most ``2 * SLOTS`` sums reach the driver.
+    Counts of shorter runs are sums over those that end alike. The estimate of each order
+    leans on that of the next shorter one as ``PRIOR`` observations.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(2 * SLOTS, np.int64)
-        for batch in batches:
-            texts, labels = batch.column("url").to_pylist(), batch.column(label).to_numpy()
-            rows, orders = _slots(texts)
-            base = labels.astype(np.int64)[rows] * SLOTS
-            for slots in orders:
-                for s in slots:
-                    table += np.bincount(base + s, minlength=2 * SLOTS)
-        found = np.flatnonzero(table)
-        for part in np.array_split(found, len(found) // 50_000 + 1):
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(table[part])], ["slot", "n"])
-
-    sums = (urls.select("url", F.col(label).cast("int").alias(label)).mapInArrow(count, "slot long, n long")
-            .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
-    table = np.zeros(2 * SLOTS, np.float32)
-    table[sums["slot"].to_numpy(np.int64)] = sums["n"].to_numpy()
-    return table.reshape(2, SLOTS)
-
-
-def score_urls(urls: list[str], counts: np.ndarray) -> np.ndarray:
-    """Mean over the characters of log P(character | label 1) - log P(character | label 0)."""
-    rows, orders = _slots(urls)
-    chance = np.full((2, len(rows)), 1 / 256)
-    for context, char in orders:
-        chance = (counts[:, char] + PRIOR * chance) / (np.maximum(counts[:, context], counts[:, char]) + PRIOR)
-    ratio = np.log(chance[1]) - np.log(chance[0])
-    return np.bincount(rows, ratio, len(urls)) / np.maximum(np.bincount(rows, minlength=len(urls)), 1)
+    levels = [counts]
+    for _ in range(ORDER):
+        levels.append(stored(levels[-1].groupBy(F.substring("run", 2, ORDER).alias("run"))
+                             .agg(F.sum("n1").alias("n1"), F.sum("n0").alias("n0")), "runs"))
+    chances = None
+    for length, level in enumerate(reversed(levels), start=1):
+        # As many rows as characters follow a context, at most.
+        context = Window.partitionBy(F.substring("run", 1, length - 1))
+        level = level.select("*", *[F.sum(f"n{k}").over(context).alias(f"all{k}") for k in (0, 1)])
+        if chances is None:
+            level = level.select("*", F.lit(1 / 256).alias("less0"), F.lit(1 / 256).alias("less1"))
+        else:
+            shorter = chances.select(F.col("run").alias("ending"), F.col("p0").alias("less0"), F.col("p1").alias("less1"))
+            level = level.withColumn("ending", F.substring("run", 2, ORDER)).join(shorter, "ending")
+        chances = level.select("run", *[((F.col(f"n{k}") + PRIOR * F.col(f"less{k}")) / (F.col(f"all{k}") + PRIOR)).alias(f"p{k}")
+                                        for k in (0, 1)])
+    return chances.select("run", (F.log("p1") - F.log("p0")).alias("ratio"))
+
+
+def score_urls(urls: DataFrame) -> DataFrame:
+    """``url, score`` of each different URL: the mean ratio of its characters.
+
+    ``allowed`` tells what the models learn from; it is null for all other URLs.
+    """
+    keyed = urls.withColumn("url_key", F.unhex(F.md5("url")))
+    ratios = stored(run_ratios(stored(count_runs(keyed), "runs")), "ratios")
+    once = keyed.select("url_key", "url").distinct()
+    means = (_with_runs(once).select("url_key", "run").join(sent_if_small(ratios), "run")
+             .groupBy("url_key").agg(F.avg("ratio").alias("score")))
+    return once.join(means, "url_key").select("url", "score")
 
 
 def judge_urls(urls: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -129,24 +117,21 @@ def judge_urls(urls: DataFrame, rules: list[Rule]) -> DataFrame:
     The longest rule that fits decides; where none does, ``rule`` is null and the models
     decide, which learn from all rows that a rule decides. ``score`` is positive for what looks
     like an allowed URL. A null or empty url scores 0. If the rules don't decide rows of both
-    kinds, the models know nothing and allow. Columns with the results' names are replaced.
+    kinds, the models know nothing and allow. Repeated rows count each time. An empty table
+    gives no rows. Columns with the results' names are replaced.
     """
-    ship_package(urls.sparkSession)
     sites = with_rule(with_site(urls), rules)
-    known = sites.where("rule is not null").select("url", (F.col("verdict") == "allow").alias("allowed"))
     held_out = F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0
-    sent = urls.sparkSession.sparkContext.broadcast(count_slots(known.where(~held_out), "allowed"))
-
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(score_urls(texts.fillna("").tolist(), sent.value))
+    allowed = F.when(F.col("rule").isNotNull() & ~held_out, F.col("verdict") == "allow")
+    scores = stored(score_urls(sites.where("url is not null").select("url", allowed.alias("allowed"))), "scores")
+    judged = sites.drop("score").join(scores, "url", "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
 
-    step = F.greatest(F.lit(-_MOST), F.least(F.lit(_MOST), F.floor(score("url") / _STEP)))
-    steps = known.where(held_out).groupBy(step.alias("step")).agg(
-        F.count_if("allowed").alias("allowed"), F.count_if(~F.col("allowed")).alias("blocked")).collect()
+    step = F.greatest(F.lit(-_MOST), F.least(F.lit(_MOST), F.floor(F.col("score") / _STEP)))
+    steps = judged.where(F.col("rule").isNotNull() & held_out).groupBy(step.alias("step")).agg(
+        F.count_if(F.col("verdict") == "allow").alias("allowed"), F.count_if(F.col("verdict") != "allow").alias("blocked")).collect()
     looks_allowed = F.col("score") >= _limit({r["step"]: (r["allowed"], r["blocked"]) for r in steps})
-    return (sites.withColumn("score", score("url"))
-            .withColumn("verdict", F.coalesce("verdict", F.when(looks_allowed, "allow").otherwise("block"))))
+    return (judged.withColumn("verdict", F.coalesce("verdict", F.when(looks_allowed, "allow").otherwise("block")))
+            .select(*sites.drop("score").columns, "score"))
 
 
 def _limit(steps: dict[int, tuple[int, int]]) -> float:

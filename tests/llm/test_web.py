@@ -3,6 +3,11 @@
 from __future__ import annotations
 
 import gzip
+import math
+import random
+from collections import Counter
+
+import pytest
 
 from mealgrid.llm import url_filter, web_archives
 from mealgrid.llm.cluster import shared_file
@@ -48,3 +53,36 @@ def test_models_learn_from_the_rules(spark):
     rows = spark.createDataFrame([(u,) for u in [*urls, "http://news.net/story/7", "http://casino.net/bet/7"]], "url string")
     found = {r.url: r.verdict for r in url_filter.judge_urls(rows, RULES).where("rule is null").collect()}
     assert found == {"http://news.net/story/7": "allow", "http://casino.net/bet/7": "block"}
+
+
+def test_scores_equal_plain_counting(spark):
+    chance = random.Random(4)
+    urls = ["http://" + "".join(chance.choices("abé/.", k=chance.randrange(1, 30))) for _ in range(60)] * 2
+    labelled = [(u, (None, True, False)[i % 3]) for i, u in enumerate(urls)]
+    labelled += [("", True), ("x", None)]
+    order, seen = url_filter.ORDER, Counter()
+    for url, allowed in labelled:
+        padded = "\n" * order + url
+        for i in range(order, len(padded)):
+            for k in range(order + 1):
+                seen[allowed, padded[i - k:i], padded[i]] += 1
+                seen[allowed, padded[i - k:i], None] += 1
+
+    def score(url):
+        padded, total = "\n" * order + url, 0.0
+        for i in range(order, len(padded)):
+            for label, sign in ((True, 1), (False, -1)):
+                p = 1 / 256
+                for k in range(order + 1):
+                    context = padded[i - k:i]
+                    p = (seen[label, context, padded[i]] + 2 * p) / (seen[label, context, None] + 2)
+                total += sign * math.log(p)
+        return total / len(url)
+
+    rows = spark.createDataFrame(labelled, "url string, allowed boolean")
+    found = {r.url: r.score for r in url_filter.score_urls(rows).collect()}
+    assert found == pytest.approx({u: score(u) for u in {u for u, _ in labelled} - {""}})
+
+
+def test_an_empty_table_of_urls(spark):
+    assert url_filter.judge_urls(spark.createDataFrame([], "url string"), RULES).count() == 0
