@@ -34,21 +34,25 @@ _RUN = f"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
 #: Character classes by pattern, with the bits a character from which on a window counts as
-#: random; the first that fits a run holds. 20 random characters have about 3.4 bits if they
-#: are hexadecimal, 3.8 from letters of one case with digits and 4.1 from all of these.
+#: random; the first that fits a run holds. Fewer than 1 in 100 windows of random characters of
+#: the class lie below. Only letters that look like words have a higher limit: random lower-case
+#: letters can't be told from long words this way, and most of them are missed.
 CLASSES = (
     ("^[0-9+/_=-]+$", math.inf),  # numbers, dates and rules
-    ("^[0-9a-fA-F-]+$", 3.2),
-    ("^[A-Za-z+/_=-]+$", 4.15),  # no digits: mostly long words
-    ("^([A-Z0-9+/_=-]+|[a-z0-9+/_=-]+)$", 3.7),
-    ("", 3.9),
+    ("^[0-9a-fA-F-]+$", 2.85),
+    ("^[A-Za-z]?[a-z]*([A-Z][a-z]{2,})*$", 4.15),  # words, also joined as in camelCase
+    ("^[A-Za-z+/_=-]+$", 3.5),
+    ("^([A-Z0-9+/_=-]+|[a-z0-9+/_=-]+)$", 3.3),
+    ("", 3.55),
 )
 
-#: Runs that are harmless however they look: UUIDs, paths and slugs of words and numbers,
-#: digests that follow their algorithm's name, and documentation's examples.
+#: Runs that are harmless however they look: UUIDs, paths and slugs of words and numbers, words
+#: with a number at their end, digests that follow their algorithm's name, and documentation's
+#: examples.
 ALLOWED = (
     "^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
-    "|^[/_=+-]*([A-Za-z]+|[0-9]+)([/_=+-]+([A-Za-z]+|[0-9]+))+[/_=+-]*$"
+    "|^[/_=+-]*([A-Za-z]+[0-9]{0,4}|[0-9]+)([/_=+-]+([A-Za-z]+[0-9]{0,4}|[0-9]+))+[/_=+-]*$"
+    "|^[A-Za-z]?[a-z]+[0-9]{1,8}$"
     "|^(md5|sha1|sha256|sha512)[-=]|(?i:example)"
 )
 
@@ -121,6 +125,7 @@ def find_secrets(documents: DataFrame) -> DataFrame:
 
     ``kind`` is an index into ``KINDS``; spans are sorted by start, then kind. Spans of
     different kinds may overlap, those of one kind don't. Null and empty texts have none.
+    Repeated rows are searched each time; an empty table gives no rows.
     A column ``secrets`` that was there is replaced; others stay.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
