@@ -1,9 +1,10 @@
 """Streaming intake of the log and of new-entry requests.
 
-Tables are read as file streams (new files are new rows). Each micro-batch is
-handled in ``foreachBatch``: repeats of an entry or request already seen in an
-earlier batch are dropped with an anti-join against the ids those batches
-stored, and the batch's contribution is written to its own ``batch=<id>``
+Tables are read as file streams (new files are new rows), in file order and as many
+files at a time as a batch has room for. Each micro-batch is handled in
+``foreachBatch``: repeats of an entry or request already seen in an earlier batch
+are dropped with an anti-join against the ids those batches stored, new rows are
+stored once for all that is made of them, and the batch's contribution is written to its own ``batch=<id>``
 folder in overwrite mode. Spark commits a batch only after the function
 returns, so a restart re-runs an unfinished batch into the same folders and
 never skips or repeats rows. Results are read by merging the per-batch
@@ -25,17 +26,20 @@ from mealgrid.plans.entry_changes import log_consumption
 from mealgrid.session import folder_exists
 
 BATCH = "batch"
+#: Every batch looks through the ids of all earlier ones, so a long log is read in few batches.
+BATCH_BYTES = 1 << 30
 
 
-def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, root: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A stored table read as a file stream with its fixed schema.
 
     A table stored as a folder is streamed from that folder; a table stored as
-    one file is streamed from its parent folder, filtered to that file name.
+    one file is streamed from its parent folder, filtered to that file name. A batch
+    takes files up to ``batch_bytes``, but at least one.
     """
     path = f"{root.rstrip('/')}/{name}.parquet"
     reader = (spark.readStream.schema(schemas.struct_of(name))
-              .option("maxFilesPerTrigger", files_per_batch))
+              .option("maxBytesPerTrigger", batch_bytes))
     if folder_exists(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
@@ -71,14 +75,11 @@ def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
     query.awaitTermination()
 
 
-def _new_entries(batch: DataFrame, batch_id: int, folder: str) -> DataFrame:
-    """Entries of this batch not seen in an earlier one, stored for later batches."""
-    spark = batch.sparkSession
-    fresh = batch.dropDuplicates(["entry_id"])
-    seen = _earlier(spark, f"{folder}/seen_entries", batch_id, "entry_id bigint")
-    new_ids = fresh.select("entry_id").join(seen, "entry_id", "left_anti")
-    _write_batch(new_ids, f"{folder}/seen_entries", batch_id)
-    return fresh.join(new_ids, "entry_id", "left_semi")
+def _new_entries(batch: DataFrame, batch_id: int, folder: str, columns: list[str]) -> DataFrame:
+    """``entry_id`` and ``columns`` of this batch's entries that no earlier one had, as stored."""
+    seen = _earlier(batch.sparkSession, f"{folder}/entries", batch_id, "entry_id bigint")
+    fresh = batch.select("entry_id", *columns).dropDuplicates(["entry_id"])
+    return _write_batch(fresh.join(seen, "entry_id", "left_anti"), f"{folder}/entries", batch_id)
 
 
 DAILY_DELTA = ("user_id bigint, date date, n_entries bigint, sum_calories decimal(20,2), "
@@ -94,8 +95,8 @@ def live_daily_summary(spark: SparkSession, log_stream: DataFrame, users: DataFr
     the stored rollups (sums of sums) and joins the users' current values.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(daily_rollup(_new_entries(batch, batch_id, folder)),
-                     f"{folder}/daily_deltas", batch_id)
+        entries = _new_entries(batch, batch_id, folder, ["user_id", "date", *schemas.NUTRIENTS, "health_score"])
+        _write_batch(daily_rollup(entries), f"{folder}/daily_deltas", batch_id)
 
     run_stream(log_stream, handle, f"{folder}/_checkpoint")
     return daily_summary_from_deltas(_merged(spark, f"{folder}/daily_deltas", DAILY_DELTA), users)
@@ -117,7 +118,7 @@ def live_food_counts(spark: SparkSession, log_stream: DataFrame, folder: str) ->
     time it is seen; a batch counts only pairs new to the stream.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        entries = _new_entries(batch, batch_id, folder)
+        entries = _new_entries(batch, batch_id, folder, ["food_id", "user_id", "calories"])
         pairs = entries.where(F.col("user_id").isNotNull()).select("food_id", "user_id").distinct()
         seen = _earlier(batch.sparkSession, f"{folder}/seen_pairs", batch_id,
                         "food_id bigint, user_id bigint")
