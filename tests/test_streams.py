@@ -37,3 +37,11 @@ def test_daily_summary_takes_files_together(spark, log_in_files, tmp_path, limit
     (day,) = live.live_daily_summary(spark, stream, users, f"{tmp_path}/run").collect()
     assert (day.meals_count, day.total_calories) == (4, 100)
     assert batches_of(f"{tmp_path}/run/daily_deltas") == batches
+
+
+@pytest.mark.parametrize(("limit", "batches"), [({}, 1), ({"batch_bytes": 1}, len(FILES))])
+def test_food_counts_take_files_together(spark, log_in_files, tmp_path, limit, batches):
+    stream = live.stream_table(spark, log_in_files, "consumption", **limit)
+    counts = live.live_food_counts(spark, stream, f"{tmp_path}/run").orderBy("food_id").collect()
+    assert [tuple(row) for row in counts] == [(1, 2, 1, 60), (2, 2, 1, 40)]
+    assert batches_of(f"{tmp_path}/run/food_deltas") == batches
