@@ -155,14 +155,12 @@ def entry_request_stream(spark: SparkSession, request_stream: DataFrame, food_it
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         creates = batch.where(F.col("op") == "create").dropDuplicates(["request_seq"])
-        seen = _earlier(batch.sparkSession, f"{folder}/seen_requests", batch_id,
-                        "request_seq bigint")
-        new_seq = _write_batch(creates.select("request_seq").join(seen, "request_seq", "left_anti"),
-                               f"{folder}/seen_requests", batch_id)
-        fresh = creates.join(new_seq, "request_seq", "left_semi")
+        seen = _earlier(batch.sparkSession, f"{folder}/results", batch_id, "request_seq bigint")
+        fresh = creates.join(seen, "request_seq", "left_anti")
         appended = _earlier(batch.sparkSession, f"{folder}/appended", batch_id, APPENDED)
         start = max(stored_max, appended.agg(F.max("entry_id")).first()[0] or 0)
-        result = log_consumption(fresh, food_items, users, consumption, start=start)
+        result = _write_batch(log_consumption(fresh, food_items, users, consumption, start=start),
+                              f"{folder}/results", batch_id)
         _write_batch(result.where("status = 'accepted'").drop("status", "reason"),
                      f"{folder}/appended", batch_id)
         _write_batch(result.where("status = 'rejected'").select("request_seq", "reason"),
