@@ -76,10 +76,16 @@ def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
 
 
 def _new_entries(batch: DataFrame, batch_id: int, folder: str, columns: list[str]) -> DataFrame:
-    """``entry_id`` and ``columns`` of this batch's entries that no earlier one had, as stored."""
-    seen = _earlier(batch.sparkSession, f"{folder}/entries", batch_id, "entry_id bigint")
-    fresh = batch.select("entry_id", *columns).dropDuplicates(["entry_id"])
-    return _write_batch(fresh.join(seen, "entry_id", "left_anti"), f"{folder}/entries", batch_id)
+    """``entry_id`` and ``columns`` of this batch's entries that no earlier one had, as stored.
+
+    Few entries are repeated, so rows are dealt out before repeats are dropped: looking for
+    them in each file first would cost memory and save nothing.
+    """
+    fresh = batch.select("entry_id", *columns).repartition("entry_id").dropDuplicates(["entry_id"])
+    if batch_id > 0:
+        seen = _earlier(batch.sparkSession, f"{folder}/entries", batch_id, "entry_id bigint")
+        fresh = fresh.join(seen, "entry_id", "left_anti")
+    return _write_batch(fresh, f"{folder}/entries", batch_id)
 
 
 DAILY_DELTA = ("user_id bigint, date date, n_entries bigint, sum_calories decimal(20,2), "
@@ -108,36 +114,26 @@ def daily_summary_from_deltas(deltas: DataFrame, users: DataFrame) -> DataFrame:
     return summarize_days(rollup, users)
 
 
-FOOD_DELTA = "food_id bigint, entries bigint, eaters bigint, total_calories decimal(20,2)"
+FOOD_DELTA = "food_id bigint, user_id bigint, entries bigint, total_calories decimal(20,2)"
 
 
 def live_food_counts(spark: SparkSession, log_stream: DataFrame, folder: str) -> DataFrame:
     """Running per-food distinct entries, exact distinct eaters and calories.
 
-    Distinct eaters are kept exact by storing each (food, user) pair the first
-    time it is seen; a batch counts only pairs new to the stream.
+    Each batch stores what every user ate of every food in its new entries. A user who eats
+    a food again in later batches is one eater when the stored figures are merged, so no
+    batch has to look through the pairs of earlier ones.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         entries = _new_entries(batch, batch_id, folder, ["food_id", "user_id", "calories"])
-        pairs = entries.where(F.col("user_id").isNotNull()).select("food_id", "user_id").distinct()
-        seen = _earlier(batch.sparkSession, f"{folder}/seen_pairs", batch_id,
-                        "food_id bigint, user_id bigint")
-        new_pairs = _write_batch(pairs.join(seen, ["food_id", "user_id"], "left_anti"),
-                                 f"{folder}/seen_pairs", batch_id)
-        per_food = entries.groupBy("food_id").agg(
-            F.count(F.lit(1)).alias("entries"), F.sum("calories").alias("total_calories"))
-        eaters = new_pairs.groupBy("food_id").agg(F.count(F.lit(1)).alias("eaters"))
-        delta = per_food.join(eaters, "food_id", "full").select(
-            "food_id", F.coalesce("entries", F.lit(0)).alias("entries"),
-            F.coalesce("eaters", F.lit(0)).alias("eaters"), "total_calories")
-        _write_batch(delta, f"{folder}/food_deltas", batch_id)
+        _write_batch(entries.groupBy("food_id", "user_id").agg(
+            F.count(F.lit(1)).alias("entries"), F.sum("calories").alias("total_calories")), f"{folder}/food_deltas", batch_id)
 
     run_stream(log_stream, handle, f"{folder}/_checkpoint")
-    deltas = _merged(spark, f"{folder}/food_deltas", FOOD_DELTA)
-    return deltas.groupBy("food_id").agg(
-        F.sum("entries").cast("long").alias("entries"),
-        F.sum("eaters").cast("long").alias("eaters"),
-        F.sum("total_calories").cast("decimal(20,2)").alias("total_calories"))
+    sums = [F.sum("entries").alias("entries"), F.sum("total_calories").cast("decimal(20,2)").alias("total_calories")]
+    per_eater = _merged(spark, f"{folder}/food_deltas", FOOD_DELTA).groupBy("food_id", "user_id").agg(*sums)
+    return per_eater.groupBy("food_id").agg(sums[0], F.count("user_id").alias("eaters"), sums[1]).select(
+        "food_id", "entries", "eaters", "total_calories")
 
 
 APPENDED = "request_seq bigint, " + schemas.CONSUMPTION

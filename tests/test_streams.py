@@ -45,6 +45,8 @@ def test_food_counts_take_files_together(spark, log_in_files, tmp_path, limit, b
     counts = live.live_food_counts(spark, stream, f"{tmp_path}/run").orderBy("food_id").collect()
     assert [tuple(row) for row in counts] == [(1, 2, 1, 60), (2, 2, 1, 40)]
     assert batches_of(f"{tmp_path}/run/food_deltas") == batches
+    # Eaters are told apart when the batches are merged, so no list of all pairs is kept for later ones.
+    assert {p.name for p in Path(f"{tmp_path}/run").iterdir()} == {"_checkpoint", "entries", "food_deltas"}
 
 
 @pytest.mark.parametrize(("limit", "batches"), [({}, 1), ({"batch_bytes": 1}, len(FILES))])
