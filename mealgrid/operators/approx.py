@@ -17,13 +17,16 @@ from mealgrid.operators.entries import distinct_entries
 # Relative standard deviation of the distinct-count sketch: a 5% error is
 # five standard deviations away.
 DISTINCT_RSD = 0.01
+# Sketches of that error which grow with what they hold: there is one for each of many foods,
+# and most have few eaters.
+SKETCH_BITS = 14
 
 
 def approx_food_reach(consumption: DataFrame) -> DataFrame:
     """Per food in the log: exact distinct entries and estimated distinct eaters."""
     return distinct_entries(consumption, columns=["food_id", "user_id"]).groupBy("food_id").agg(
         F.count(F.lit(1)).cast("long").alias("entries"),
-        F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("reach_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS)).cast("double").alias("reach_estimate"),
     )
 
 

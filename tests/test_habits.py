@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mealgrid import jobs
 from mealgrid.operators import habits
+from mealgrid.operators.approx import approx_food_reach
 from mealgrid.operators.recommend import food_recommendations
 from mealgrid.plans import catalog_cleanup
 from mealgrid.sources.tables import read_table
@@ -107,3 +108,14 @@ def test_suggestions_beat_the_popular_list(spark, sf01):
     plain = [(u, f) for u, known in eaten.items() for f in [f for f in popular if f not in known][:10]]
     plain = spark.createDataFrame(plain, "user_id long, food_id long")
     assert hits(suggested, later) >= 0.8 * hits(plain, later) > 0
+
+
+def test_reach_of_many_rare_foods_and_a_staple(spark):
+    """Each food's sketch grows with its eaters; one of full size for each would fill the memory."""
+    eaten = spark.range(30_000).select(F.col("id").alias("entry_id"), F.col("id").alias("user_id"),
+                                       F.when(F.col("id") < 20_000, 0).otherwise(F.col("id")).alias("food_id"))
+    reach = approx_food_reach(eaten)
+    rows = {r.food_id: (r.entries, r.reach_estimate) for r in reach.collect()}
+    assert rows.pop(0) == (20_000, pytest.approx(20_000, rel=0.05))
+    assert len(rows) == 10_000 and set(rows.values()) == {(1, 1.0)}
+    assert "hll_sketch_agg" in reach._jdf.queryExecution().optimizedPlan().toString()
