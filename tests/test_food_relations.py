@@ -32,6 +32,12 @@ def test_pairs_count_meals_not_entries(spark):
     assert foods_eaten_together(log.limit(0), foods).count() == 0
 
 
+def test_pairs_are_brought_together_before_they_are_counted(spark):
+    log = spark.createDataFrame([], "user_id long, date date, meal_type string, food_id long")
+    plan = foods_eaten_together(log, log.select("food_id"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [food_id" in plan
+
+
 def similar(a: str, b: str) -> float:
     # Names here have no combining marks, so runs of word characters are their words.
     one, two = (set(re.findall(r"[^\W_]+", name.lower())) for name in (a, b))
