@@ -79,23 +79,31 @@ NO_NOTICES = [
     "Rights of the author under international law are part of this work.",
     "All seats are reserved for the public, free of charge.",
 ]
-#: Ordinary paragraphs taken from the corpus: for training, and as many to set the limit.
-BACKGROUND_ROWS = 1000
+#: Ordinary paragraphs of the corpus weigh as much as this many at most, however many there are.
+BACKGROUND_WEIGHT = 1000
+#: Steps that probabilities are counted in to set the limit.
+STEPS = 10_000
 #: Share of ordinary paragraphs that may be more likely a notice than the limit.
 FALSE_ALARMS = 0.001
 #: Share of a notice's terms that a paragraph has to have.
 COVERED = 0.6
 
 
-def with_terms(paragraphs: DataFrame) -> DataFrame:
-    """``paragraphs`` with ``terms``: distinct words and pairs of neighbouring words of ``content``."""
+def with_terms(paragraphs: DataFrame, vocabulary: list[str] | None = None) -> DataFrame:
+    """``paragraphs`` with ``terms``: distinct words and pairs of neighbouring words of ``content``.
+
+    With a ``vocabulary``, only terms in it.
+    """
     words = F.filter(F.split(F.lower("content"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     # A column of its own, as the pairs look words up by their places.
     split = paragraphs.withColumn("words", words)
     pairs = F.zip_with(F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0))),
                        F.slice("words", 2, F.greatest(F.size("words") - 1, F.lit(0))),
                        lambda a, b: F.concat_ws(" ", a, b))
-    return split.withColumn("terms", F.array_distinct(F.concat("words", pairs))).drop("words")
+    terms = F.concat("words", pairs)
+    if vocabulary is not None:
+        terms = F.filter(terms, lambda term: term.isin(vocabulary))
+    return split.withColumn("terms", F.array_distinct(terms)).drop("words")
 
 
 def paragraphs_of(documents: DataFrame) -> DataFrame:
@@ -109,39 +117,53 @@ def _notice_rows(spark: SparkSession) -> DataFrame:
                                  "family string, content string")
 
 
-def _background(documents: DataFrame) -> DataFrame:
-    """Paragraphs of documents picked by a hash, without those that speak of licences."""
-    ids = documents.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(BACKGROUND_ROWS)
-    lines = paragraphs_of(documents.join(F.broadcast(ids), "doc_id", "left_semi"))
-    plain = lines.where(~F.col("content").rlike("(?i)licen[cs]e|copyright|rights|public domain"))
-    return stored(plain.select("content", F.xxhash64("content").alias("order")).distinct()
-                  .orderBy("order").limit(2 * BACKGROUND_ROWS), "background")
+def ordinary_paragraphs(paragraphs: DataFrame) -> DataFrame:
+    """``terms, held_out, n``: how many different paragraphs that don't speak of licences have the terms.
+
+    Every other one is held out from training, to set the limit.
+    """
+    return (paragraphs.where("ordinary").select("terms", "key").distinct()
+            .groupBy("terms", (F.col("key") % 2 != 0).alias("held_out")).agg(F.count("*").alias("n")))
+
+
+def notice_terms(spark: SparkSession) -> list[str]:
+    """All terms of the notices."""
+    return sorted(r[0] for r in with_terms(_notice_rows(spark)).select(F.explode("terms")).distinct().collect())
+
+
+def judged_lines(documents: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """``doc_id, paragraph, key, ordinary, terms`` of every paragraph, as stored.
+
+    ``key`` is a hash of its text; ``ordinary`` ones don't speak of licences.
+    """
+    ordinary = ~F.col("content").rlike("(?i)licen[cs]e|copyright|rights|public domain")
+    lines = paragraphs_of(documents).withColumns({"key": F.xxhash64("content"), "ordinary": ordinary})
+    return stored(with_terms(lines, vocabulary).drop("content"), "paragraphs")
 
 
-def train(documents: DataFrame) -> tuple[PipelineModel, float]:
+def train(paragraphs: DataFrame, vocabulary: list[str]) -> tuple[PipelineModel, float]:
     """The classifier, and the probability from which on a family is taken for known.
 
-    ``documents`` gives a sample of ordinary paragraphs, bounded by ``BACKGROUND_ROWS``.
+    ``paragraphs`` are those of ``judged_lines``; all ordinary ones are learned from or
+    set the limit.
     """
-    spark = documents.sparkSession
-    notices = with_terms(_notice_rows(spark))
-    vocabulary = sorted(r[0] for r in notices.select(F.explode("terms")).distinct().collect())
-    background = _background(documents).select(F.lit(UNKNOWN).alias("family"), "content", "order")
+    spark = paragraphs.sparkSession
+    background = stored(ordinary_paragraphs(paragraphs), "background")
+    seen = background.where("not held_out")
+    share = BACKGROUND_WEIGHT / max(BACKGROUND_WEIGHT, seen.agg(F.sum("n")).first()[0] or 0)
     plain = spark.createDataFrame([(UNKNOWN, s) for s in NO_NOTICES], "family string, content string")
-    rows = (notices.select("family", "content").unionByName(plain)
-            .unionByName(background.where("order % 2 = 0").drop("order")))
-    families = [UNKNOWN, *NOTICES]
-    labelled = with_terms(rows).select(
-        "terms", (F.array_position(F.lit(families), F.col("family")) - 1).cast("double").alias("label"),
-        F.when(F.col("family") == UNKNOWN, 1.0).otherwise(20.0).alias("weight")).coalesce(1).cache()
+    known = with_terms(_notice_rows(spark).unionByName(plain).coalesce(1), vocabulary).select(
+        "terms", (F.array_position(F.lit([UNKNOWN, *NOTICES]), F.col("family")) - 1).cast("double").alias("label"),
+        F.when(F.col("family") == UNKNOWN, 1.0).otherwise(20.0).alias("weight"))
+    labelled = stored(known.unionByName(seen.select(
+        "terms", F.lit(0.0).alias("label"), (F.col("n") * share).alias("weight"))), "labelled")
     counts = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
     model = Pipeline(stages=[counts.setBinary(True), LogisticRegression(
         family="multinomial", regParam=0.001, maxIter=100, weightCol="weight", standardization=False)]).fit(labelled)
-    labelled.unpersist()
-    others = with_terms(background.where("order % 2 != 0"))
-    likely = model.transform(others).select((1 - F.get(vector_to_array("probability"), 0)).alias("p"))
-    limit = likely.agg(F.percentile("p", 1 - FALSE_ALARMS)).first()[0]
-    return model, max(0.5, limit or 0.0)
+    step = F.ceil((1 - F.get(vector_to_array("probability"), 0)) * STEPS).alias("step")
+    likely = model.transform(background.where("held_out")).groupBy(step).agg(F.sum("n").alias("n"))
+    limit = likely.agg(F.percentile("step", 1 - FALSE_ALARMS, F.col("n"))).first()[0]
+    return model, max(0.5, (limit or 0.0) / STEPS)
 
 
 def find_licences(documents: DataFrame) -> DataFrame:
@@ -151,11 +173,13 @@ def find_licences(documents: DataFrame) -> DataFrame:
     notice's terms that the paragraph has. Null and empty texts have no paragraphs. Repeated
     rows are found each time. Other columns are ignored.
     """
-    model, limit = train(documents)
+    vocabulary = notice_terms(documents.sparkSession)
+    paragraphs = judged_lines(documents, vocabulary)
+    model, limit = train(paragraphs, vocabulary)
     notices = (with_terms(_notice_rows(documents.sparkSession))
                .groupBy("family").agg(F.collect_list("terms").alias("notices")))
     families = F.lit([UNKNOWN, *NOTICES])
-    judged = model.transform(with_terms(paragraphs_of(documents)))
+    judged = model.transform(paragraphs)
     found = (judged.where("prediction != 0")
              .withColumn("probability", 1 - F.get(vector_to_array("probability"), 0))
              .where(F.col("probability") > limit)
