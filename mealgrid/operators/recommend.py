@@ -46,8 +46,10 @@ def food_recommendations(consumption: DataFrame, food_items: DataFrame, as_of=DE
     favourites = top_per_group(eaten, ["user_id"], [F.col("times").desc(), F.col("food_id").asc()], FAVOURITES).select(
         "user_id", F.col("food_id").alias("favourite"))
     sharing = favourites.groupBy("favourite").agg(F.count("*").alias("sharing"))
+    # Equal pairs are brought together before they are counted: most are rare, and counting
+    # them where users are joined would keep nearly all pairs in the memory of each task.
     together = (favourites.join(eaten.select("user_id", "food_id"), "user_id").where("favourite != food_id")
-                .groupBy("favourite", "food_id").agg(F.count("*").alias("both")))
+                .select("favourite", "food_id").repartition("favourite", "food_id").groupBy("favourite", "food_id").agg(F.count("*").alias("both")))
     expected = (F.col("both") + PRIOR_USERS * F.col("share")) / (F.col("sharing") + PRIOR_USERS)
     lifted = (together.join(sharing, "favourite").join(popular.select("food_id", "share"), "food_id")
               .withColumn("more", expected - F.col("share")).where("more > 0"))
@@ -60,7 +62,7 @@ def food_recommendations(consumption: DataFrame, food_items: DataFrame, as_of=DE
     reach = known.select("user_id", F.explode(F.sequence(
         F.lit(1).cast("long"), F.coalesce("known", F.lit(0)) + limit)).alias("place"))
     plain = reach.join(popular, "place").select("user_id", "food_id", "share", F.lit(0.0).alias("more"))
-    scored = (liked.unionByName(plain).groupBy("user_id", "food_id")
+    scored = (liked.unionByName(plain).repartition("user_id", "food_id").groupBy("user_id", "food_id")
               .agg((F.max("share") + F.sum("more") / FAVOURITES).alias("score"))
               .join(eaten.select("user_id", "food_id"), ["user_id", "food_id"], "left_anti"))
     best = top_per_group(scored, ["user_id"], [F.round("score", 12).desc(), F.col("food_id").asc()], limit)

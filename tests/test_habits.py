@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mealgrid import jobs
-from mealgrid.operators import habits
+from mealgrid.operators import habits, recommend
 from mealgrid.operators.approx import approx_food_reach
 from mealgrid.operators.recommend import food_recommendations
 from mealgrid.plans import catalog_cleanup
@@ -119,3 +119,18 @@ def test_reach_of_many_rare_foods_and_a_staple(spark):
     assert rows.pop(0) == (20_000, pytest.approx(20_000, rel=0.05))
     assert len(rows) == 10_000 and set(rows.values()) == {(1, 1.0)}
     assert "hll_sketch_agg" in reach._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_suggestions_are_brought_together_before_they_are_scored(log, monkeypatch):
+    """Nearly every user and food meet once, so scoring them where they meet would only fill the memory."""
+    plans = []
+    top = recommend.top_per_group
+
+    def watched(rows, *args):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return top(rows, *args)
+
+    monkeypatch.setattr(recommend, "top_per_group", watched)
+    entries = log((1, 1, "2024-01-01", 10), (2, 1, "2024-01-01", 10), (2, 2, "2024-01-02", 10))
+    food_recommendations(entries, entries.select("food_id", F.lit("made up").alias("food_name")).distinct())
+    assert "RepartitionByExpression [favourite" in plans[1] and "RepartitionByExpression [user_id" in plans[2]
