@@ -5,6 +5,11 @@ from __future__ import annotations
 import pytest
 
 from mealgrid import jobs
+from mealgrid.operators import quality
+from mealgrid.operators.views import VIEW_NAMES
+from mealgrid.plans import entry_changes, food_changes, views_refresh
+from mealgrid.sources import sinks
+from mealgrid.sources.tables import read_table
 
 REPORTS = ["daily_summary", "food_popularity", "user_progress", "daily_health_score",
            "overall_health_score", "food_distribution", "calorie_progress", "health_score_trend",
@@ -40,3 +45,11 @@ def test_reports_have_no_cartesian_product_or_python(spark, sf001, name):
 def test_per_user_top_k_limits_before_the_shuffle(spark, sf001):
     plan = _plan(jobs.run_popular_foods_by_user(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def _log_scans(df) -> int:
+    return sum("consumption.parquet" in line and "ReadSchema" in line for line in _plan(df).splitlines())
+
+
+def test_edits_search_the_log_once(spark, sf001):
+    assert _log_scans(jobs.run_patch_consumption(spark, sf001)) == 0  # found entries are kept
