@@ -53,3 +53,8 @@ def _log_scans(df) -> int:
 
 def test_edits_search_the_log_once(spark, sf001):
     assert _log_scans(jobs.run_patch_consumption(spark, sf001)) == 0  # found entries are kept
+
+
+def test_a_batch_searches_the_log_once_for_edits_and_deletions(spark, sf001):
+    tables = [read_table(spark, sf001, name) for name in ["entry_requests", "consumption", "food_items", "users"]]
+    assert _log_scans(entry_changes.entry_request_results(*tables)) == 0
