@@ -58,3 +58,10 @@ def test_edits_search_the_log_once(spark, sf001):
 def test_a_batch_searches_the_log_once_for_edits_and_deletions(spark, sf001):
     tables = [read_table(spark, sf001, name) for name in ["entry_requests", "consumption", "food_items", "users"]]
     assert _log_scans(entry_changes.entry_request_results(*tables)) == 0
+
+
+def test_exported_json_is_compressed(spark, tmp_path):
+    rows = spark.createDataFrame([(1, None), (2, "b")], "a int, b string")
+    lines = sinks.export_json_records(rows, str(tmp_path / "json"))
+    assert sorted(row[0] for row in lines.collect()) == ['{"a":1,"b":null}', '{"a":2,"b":"b"}']
+    assert {path.suffix for path in (tmp_path / "json").glob("part-*")} == {".gz"}
