@@ -65,3 +65,9 @@ def test_exported_json_is_compressed(spark, tmp_path):
     lines = sinks.export_json_records(rows, str(tmp_path / "json"))
     assert sorted(row[0] for row in lines.collect()) == ['{"a":1,"b":null}', '{"a":2,"b":"b"}']
     assert {path.suffix for path in (tmp_path / "json").glob("part-*")} == {".gz"}
+
+
+def test_catalog_requests_are_joined_with_the_catalog_once(spark, sf001):
+    tables = [read_table(spark, sf001, name) for name in ["food_requests", "food_items", "consumption"]]
+    outcomes = food_changes.food_request_outcomes(*tables)
+    assert "food_items.parquet" not in _plan(outcomes.updated) + _plan(outcomes.deleted)
