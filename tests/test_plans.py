@@ -71,3 +71,8 @@ def test_catalog_requests_are_joined_with_the_catalog_once(spark, sf001):
     tables = [read_table(spark, sf001, name) for name in ["food_requests", "food_items", "consumption"]]
     outcomes = food_changes.food_request_outcomes(*tables)
     assert "food_items.parquet" not in _plan(outcomes.updated) + _plan(outcomes.deleted)
+
+
+def test_quarantine_passes_the_log_once(spark, sf001):
+    tables = [read_table(spark, sf001, name) for name in ["consumption", "users", "food_items"]]
+    assert _log_scans(quality.quarantine_bad_entries(*tables)) == 1
