@@ -118,10 +118,7 @@ def day_totals(consumption: DataFrame, day=DEFAULT_AS_OF) -> DataFrame:
 def popular_foods_by_user(consumption: DataFrame, food_items: DataFrame, limit: int = 20) -> DataFrame:
     """Each logging user's most eaten known foods of all time, top ``limit`` per user."""
     pairs = (
-        distinct_entries(consumption, columns=["user_id", "food_id", "calories", "health_score"])
-        .groupBy("user_id", "food_id")
-        .agg(F.count(F.lit(1)).alias("times"), F.sum("calories").alias("cal_sum"),
-             F.sum("health_score").alias("score_sum"), F.count("health_score").alias("score_n"))
+        views.eaten_foods(consumption)
         .join(food_items.select("food_id", "food_name"), "food_id", "inner")
     )
     ranked = top_per_group(pairs, ["user_id"], [F.col("times").desc(), F.col("food_id").asc()], limit)

@@ -50,6 +50,10 @@ def food_popularity(food_items: DataFrame, consumption: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("times"), F.sum("health_score").alias("score_sum"),
              F.count("health_score").alias("score_n"))
     )
+    return popularity_from_totals(food_items, per_food)
+
+
+def popularity_from_totals(food_items: DataFrame, per_food: DataFrame) -> DataFrame:
     return (
         food_items.select("food_id", "food_name", "calories", "protein")
         .join(per_food, "food_id", "left")
@@ -131,19 +135,27 @@ def overall_health_score(consumption: DataFrame) -> DataFrame:
     return overall_from_rollup(rollup_of(consumption))
 
 
-def food_distribution(consumption: DataFrame, users: DataFrame, food_items: DataFrame) -> DataFrame:
-    """Per user and food (both known): times eaten, total calories, mean score."""
-    pairs = (
-        distinct_entries(consumption)
+def eaten_foods(consumption: DataFrame) -> DataFrame:
+    """Per user and food: times eaten, exact calorie sum and score sum/count."""
+    return (
+        distinct_entries(consumption, columns=["user_id", "food_id", "calories", "health_score"])
         .groupBy("user_id", "food_id")
-        .agg(F.count(F.lit(1)).alias("count"), F.sum("calories").alias("cal_sum"),
+        .agg(F.count(F.lit(1)).alias("times"), F.sum("calories").alias("cal_sum"),
              F.sum("health_score").alias("score_sum"), F.count("health_score").alias("score_n"))
     )
+
+
+def food_distribution(consumption: DataFrame, users: DataFrame, food_items: DataFrame) -> DataFrame:
+    """Per user and food (both known): times eaten, total calories, mean score."""
+    return distribution_of(eaten_foods(consumption), users, food_items)
+
+
+def distribution_of(eaten: DataFrame, users: DataFrame, food_items: DataFrame) -> DataFrame:
     return (
-        pairs.join(users.select("user_id", "username"), "user_id", "inner")
+        eaten.join(users.select("user_id", "username"), "user_id", "inner")
         .join(food_items.select("food_id", "food_name"), "food_id", "inner")
         .select(
-            "user_id", "username", "food_id", "food_name", F.col("count").cast("long").alias("count"),
+            "user_id", "username", "food_id", "food_name", F.col("times").cast("long").alias("count"),
             F.round(F.col("cal_sum"), 2).cast("decimal(20,2)").alias("total_calories"),
             exact_mean(F.col("score_sum"), F.col("score_n"), 0).alias("avg_score"),
         )

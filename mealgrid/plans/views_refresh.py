@@ -1,7 +1,7 @@
 """Nightly rebuild of the six reporting views as stored tables.
 
-The four log views share one daily rollup, which is written once and read by
-all of them. All six tables are written under a fresh version folder; the
+Four views share one daily rollup and two share the totals per user and food; both
+are written once and read by all of them. All six tables are written under a fresh version folder; the
 version is published only after every table is complete, by appending one row
 to the folder's version log. Readers take the newest published version, so
 they see either all old or all new tables, and a rerun after a stop writes a
@@ -24,17 +24,21 @@ VERSION_LOG = "_versions"
 
 def build_views(spark: SparkSession, users: DataFrame, food_items: DataFrame,
                 consumption: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """The six views, with the shared daily rollup materialized under ``folder``."""
+    """The six views, with the rollups that they share materialized under ``folder``."""
     rollup_path = f"{folder}/_daily_rollup"
-    rollup_of(consumption).write.mode("overwrite").parquet(rollup_path)
+    rollup_of(consumption).write.mode("overwrite").option("compression", "zstd").parquet(rollup_path)
     rollup = spark.read.parquet(rollup_path)
+    eaten_path = f"{folder}/_eaten_foods"
+    views.eaten_foods(consumption).write.mode("overwrite").option("compression", "zstd").parquet(eaten_path)
+    eaten = spark.read.parquet(eaten_path)
+    per_food = eaten.groupBy("food_id").agg(*[F.sum(c).alias(c) for c in ["times", "score_sum", "score_n"]])
     return {
         "daily_summary": views.summarize_days(rollup, users),
-        "food_popularity": views.food_popularity(food_items, consumption),
+        "food_popularity": views.popularity_from_totals(food_items, per_food),
         "user_progress": views.progress_from_totals(users, views.per_user_totals(rollup)),
         "daily_health_score": views.health_by_day(rollup),
         "overall_health_score": views.overall_from_rollup(rollup),
-        "food_distribution": views.food_distribution(consumption, users, food_items),
+        "food_distribution": views.distribution_of(eaten, users, food_items),
     }
 
 
@@ -45,7 +49,7 @@ def views_refresh(spark: SparkSession, users: DataFrame, food_items: DataFrame,
     target = f"{folder}/{version}"
     counts = []
     for name, df in build_views(spark, users, food_items, consumption, target).items():
-        df.write.mode("overwrite").parquet(f"{target}/{name}")
+        df.write.mode("overwrite").option("compression", "zstd").parquet(f"{target}/{name}")
         counts.append((name, spark.read.parquet(f"{target}/{name}").count()))
     spark.createDataFrame([(version, dt.datetime.now())], "version string, published_at timestamp_ntz") \
         .coalesce(1).write.mode("append").parquet(f"{folder}/{VERSION_LOG}")

@@ -60,13 +60,6 @@ def test_a_batch_searches_the_log_once_for_edits_and_deletions(spark, sf001):
     assert _log_scans(entry_changes.entry_request_results(*tables)) == 0
 
 
-def test_exported_json_is_compressed(spark, tmp_path):
-    rows = spark.createDataFrame([(1, None), (2, "b")], "a int, b string")
-    lines = sinks.export_json_records(rows, str(tmp_path / "json"))
-    assert sorted(row[0] for row in lines.collect()) == ['{"a":1,"b":null}', '{"a":2,"b":"b"}']
-    assert {path.suffix for path in (tmp_path / "json").glob("part-*")} == {".gz"}
-
-
 def test_catalog_requests_are_joined_with_the_catalog_once(spark, sf001):
     tables = [read_table(spark, sf001, name) for name in ["food_requests", "food_items", "consumption"]]
     outcomes = food_changes.food_request_outcomes(*tables)
@@ -76,3 +69,16 @@ def test_catalog_requests_are_joined_with_the_catalog_once(spark, sf001):
 def test_quarantine_passes_the_log_once(spark, sf001):
     tables = [read_table(spark, sf001, name) for name in ["consumption", "users", "food_items"]]
     assert _log_scans(quality.quarantine_bad_entries(*tables)) == 1
+
+
+def test_refreshed_views_read_the_shared_totals(spark, sf001, tmp_path):
+    tables = [read_table(spark, sf001, name) for name in ["users", "food_items", "consumption"]]
+    built = views_refresh.build_views(spark, *tables, str(tmp_path))
+    assert {name: _log_scans(df) for name, df in built.items()} == dict.fromkeys(VIEW_NAMES, 0)
+
+
+def test_exported_json_is_compressed(spark, tmp_path):
+    rows = spark.createDataFrame([(1, None), (2, "b")], "a int, b string")
+    lines = sinks.export_json_records(rows, str(tmp_path / "json"))
+    assert sorted(row[0] for row in lines.collect()) == ['{"a":1,"b":null}', '{"a":2,"b":"b"}']
+    assert {path.suffix for path in (tmp_path / "json").glob("part-*")} == {".gz"}
