@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import random
+import time
+
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from mealgrid.llm import secrets
+from mealgrid.llm.cluster import stored
 from mealgrid.llm.language import MOST_PHRASES, CrossParser
 
 
@@ -34,3 +38,18 @@ def test_clashing_columns_keep_their_values(spark, documents):
     kept = corpus_pipeline.keep_known_languages(spark, labelled, "")
     assert kept.columns == labelled.columns
     assert {r.doc_id: (r.score, r.secrets, r.judged) for r in kept.collect()} == {1: ("y", "x", 7), 3: ("y", "x", 7)}
+
+
+def test_stored_steps_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return {name for name in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in name}
+
+    before = shuffled()
+    assert len(stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts").collect()) == 7
+    for _ in range(100):  # Spark removes them in the background
+        if shuffled() <= before:
+            break
+        time.sleep(0.1)
+    assert shuffled() <= before
