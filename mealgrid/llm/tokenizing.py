@@ -3,14 +3,17 @@
 Running a tokenizer over every word of a corpus spends nearly all its time on words
 that it has met before. The tokenizers used here never join characters across the gap
 between a word and the white space after it, so a text's ids are the ids of its pieces
-(white space and the word behind it) in a row. A worker encodes each distinct piece
-once and keeps the result, up to ``MEMO_PIECES`` pieces.
+(white space and the word behind it) in a row. Where a tokenizer drops white space, the
+pieces are the words alone. Nor do they join letters or digits with the punctuation
+behind them, so a new piece is often a known word with a comma. A worker encodes each
+distinct piece once and keeps the result, up to ``MEMO_PIECES`` pieces.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -27,8 +30,12 @@ JOINED_PIECES = 200
 
 _PIECE = re.compile(r"\s*\S+|\s+")
 _GAP = re.compile(r"\S(?=\s)")
+#: Punctuation that is cut from the end of a new piece.
+_MARKS = ".,;:!?"
 #: White space to Python, but not to the tokenizers: texts with these aren't cut.
 _UNSURE = re.compile("[\x1c-\x1f]")
+#: All other white space.
+_WHITE = [c for c in map(chr, range(0x3001)) if c.isspace() and not _UNSURE.match(c)]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -60,6 +67,12 @@ class TextEncoder:
             ((number, token.content) for number, token in self._tokenizer.get_added_tokens_decoder().items()
              if not (token.lstrip or token.rstrip or token.single_word or token.normalized)), None)
 
+        alone = b"".join(self._ids(["a", "b"]))
+        drops_gaps = all(ids == alone for ids in self._ids([f"{c}a{c}{c}b{c}" for c in _WHITE]))
+        self._pieces_of = str.split if drops_gaps else _PIECE.findall
+        rules = self._tokenizer.normalizer
+        self._lowers = rules is not None and rules.normalize_str(string.ascii_uppercase) == string.ascii_lowercase
+
     @property
     def vocabulary_size(self) -> int:
         return self._tokenizer.get_vocab_size()
@@ -80,11 +93,34 @@ class TextEncoder:
                     continue
             yield from self._ids(part)
 
+    def _parts(self, piece: str) -> tuple[str, str]:
+        """The word of a piece, in lower case if that has the same ids, and the marks behind it."""
+        word = piece.rstrip(_MARKS)
+        if not word[-1:].isalnum():
+            return piece, ""
+        return word.lower() if self._lowers and word.isascii() else word, piece[len(word):]
+
+    def _learn(self, new: set[str]) -> None:
+        """Put the ids of new pieces into the memory."""
+        memo, parts = self._memo, list(map(self._parts, new))
+        unknown = list({part for both in parts for part in both}.difference(memo))
+        memo.update(zip(unknown, self._ids_of_pieces(unknown), strict=True))
+        for piece, (word, marks) in zip(new, parts, strict=True):
+            memo[piece] = memo[word] + memo[marks] if marks else memo[word]
+        for piece in unknown:
+            if len(piece) > MEMO_CHARS and piece not in new:
+                del memo[piece]
+
     def _encode_blocks(self, blocks: list[str]) -> list[bytes]:
-        memo, pieces = self._memo, list(map(_PIECE.findall, blocks))
-        new = list(set().union(*pieces).difference(memo))
-        memo.update(zip(new, self._ids_of_pieces(new), strict=True))
-        encoded = [b"".join(map(memo.__getitem__, p)) for p in pieces]
+        memo, pieces = self._memo, list(map(self._pieces_of, blocks))
+        found = [list(map(memo.get, p)) for p in pieces]
+        gaps = [[at for at, ids in enumerate(f) if ids is None] for f in found]
+        new = {p[at] for p, missing in zip(pieces, gaps, strict=True) for at in missing}
+        self._learn(new)
+        for p, f, missing in zip(pieces, found, gaps, strict=True):
+            for at in missing:
+                f[at] = memo[p[at]]
+        encoded = list(map(b"".join, found))
         for piece in new:
             if len(piece) > MEMO_CHARS:
                 del memo[piece]

@@ -9,10 +9,10 @@ import numpy as np
 import pytest
 
 from mealgrid.llm import packing, token_files
-from mealgrid.llm.tokenizing import text_encoder, tokenizer_path
+from mealgrid.llm.tokenizing import TextEncoder, text_encoder, tokenizer_path
 
 ODD_TEXTS = ["a\t\n b", "x   y", "  a  b \n\n c \r\n", "́ ́a e ́", "\x1c a\x1d b", "don't <|endoftext|>",
-             "日本語 テキスト　です", "ΑΣ ΑΣ. Σ", "a  b\x85 c", " ", "\n", "😀 😀😀", "", "word " * 3000, "x" * 5000]
+             "日本語 テキスト　です", "ΑΣ ΑΣ. Σ", "a  b\x85 c", "İI. é, (a.) 'S, it's. 1,5 ².", " ", "\n", "😀 😀😀", "", "word " * 3000, "x" * 5000]
 ROWS = [(k, t) for k, t in enumerate(ODD_TEXTS)] + [(3, ODD_TEXTS[3]), (None, "no id"), (99, None)]
 
 
@@ -26,6 +26,15 @@ def test_ids_are_those_of_the_whole_text(name):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_known_words_are_not_encoded_again(monkeypatch):
+    encoder, asked = TextEncoder(tokenizer_path("word_bpe_49k.json")), []
+    encode = encoder._ids_of_pieces
+    monkeypatch.setattr(encoder, "_ids_of_pieces", lambda pieces: asked.extend(pieces) or encode(pieces))
+    encoder.encode("apple pie")
+    encoder.encode("Apple, pie!\nPIE\tapple?! apple,")
+    assert sorted(filter(None, asked)) == ["!", ",", "?!", "apple", "pie"]
+
+
 @pytest.mark.parametrize("size", [1, 5, 5000, 300_000])
 def test_blocks_are_decoded_as_they_were(size, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_IDS", 1 << 16)
